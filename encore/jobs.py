@@ -3,13 +3,15 @@
 These are the entry points a scheduler calls.  Each loads the eight tables
 lazily with their declared schemas and returns the analysis with its default
 parameters; nothing runs until the caller writes or collects the result.
+Jobs that store tables write under the session's shared folder
+(``spark.checkpoint.dir``) and return what they stored.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import customers, lifecycle, sales
+from encore.operators import affinity, customers, graph, lifecycle, quality, sales
 from encore.sources.store import load_store
 
 # sales
@@ -205,3 +207,65 @@ def new_vs_returning_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_profile(spark: SparkSession, root: str) -> DataFrame:
     return lifecycle.customer_profile(load_store(spark, root))
+
+# affinity
+
+
+def genre_affinity(spark: SparkSession, root: str) -> DataFrame:
+    return affinity.genre_affinity(load_store(spark, root))
+
+
+def artist_affinity(spark: SparkSession, root: str) -> DataFrame:
+    return affinity.artist_affinity(load_store(spark, root))
+
+
+def album_affinity(spark: SparkSession, root: str) -> DataFrame:
+    return affinity.album_affinity(load_store(spark, root))
+
+
+def genre_pairs_within_invoice(spark: SparkSession, root: str) -> DataFrame:
+    return affinity.genre_pairs_within_invoice(load_store(spark, root))
+
+
+def genre_association_rules(spark: SparkSession, root: str) -> DataFrame:
+    return affinity.genre_association_rules(load_store(spark, root))
+
+
+def album_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return affinity.album_recommendations(load_store(spark, root))
+
+# graph
+
+
+def artist_copurchase_rank(spark: SparkSession, root: str) -> DataFrame:
+    return graph.artist_copurchase_rank(load_store(spark, root))
+
+
+def album_copurchase_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return graph.album_copurchase_clusters(load_store(spark, root))
+
+
+def employee_hierarchy(spark: SparkSession, root: str) -> DataFrame:
+    return graph.employee_hierarchy(load_store(spark, root))
+
+# quality
+
+
+def missing_value_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.missing_value_profile(load_store(spark, root))
+
+
+def duplicate_row_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_row_profile(load_store(spark, root))
+
+
+def reference_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.reference_integrity_report(load_store(spark, root))
+
+
+def invoice_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return quality.invoice_total_reconciliation(load_store(spark, root))
+
+
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return quality.basket_size_distribution(load_store(spark, root))
