@@ -11,7 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import affinity, customers, graph, lifecycle, quality, sales
+from encore.operators import affinity, approx, customers, graph, lifecycle, quality, sales
+from pyspark.sql import functions as F
+from encore.operators import prepare
+from encore.plans import curation, report
+from encore.session import shared_dir
+from encore.sources.snapshots import input_tag, latest_version
+from encore.sources.store import read_table
+from encore.streaming import invoices as streams
 from encore.sources.store import load_store
 
 # sales
@@ -269,3 +276,108 @@ def invoice_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     return quality.basket_size_distribution(load_store(spark, root))
+
+# approx
+
+
+def approx_buyers_per_track(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_buyers_per_track(load_store(spark, root))
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(load_store(spark, root))
+
+
+def approx_monthly_active_buyers(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_monthly_active_buyers(load_store(spark, root))
+
+
+
+def _out(spark: SparkSession, root: str, what: str) -> str:
+    """Output folder for one job: per input folder and per application, under the shared folder."""
+    app = spark.sparkContext.applicationId
+    return f"{shared_dir(spark)}/encore/{input_tag(root)}-{app}/{what}"
+
+
+# preparation
+
+
+def customer_null_fill(spark: SparkSession, root: str) -> DataFrame:
+    cleaned = prepare.fill_customer_nulls(read_table(spark, root, "shopper"))
+    return curation.store_cleaned(cleaned, _out(spark, root, "customer"))
+
+
+def track_composer_fill(spark: SparkSession, root: str) -> DataFrame:
+    cleaned = prepare.fill_track_composer(read_table(spark, root, "track"))
+    return curation.store_cleaned(cleaned, _out(spark, root, "track"))
+
+
+def root_employees(spark: SparkSession, root: str) -> DataFrame:
+    return prepare.root_employees(load_store(spark, root))
+
+
+def album_release_year_column(spark: SparkSession, root: str) -> DataFrame:
+    base = _out(spark, root, "album")
+    stored = latest_version(spark, base)
+    album = spark.read.parquet(stored) if stored else read_table(spark, root, "album")
+    return curation.store_cleaned(prepare.add_release_year(album), base)
+
+
+# curated loads
+
+
+def invoice_version_merge(spark: SparkSession, root: str) -> DataFrame:
+    return curation.merge_invoice_versions(read_table(spark, root, "invoice"), _out(spark, root, "invoice"))
+
+
+def invoice_line_dedup(spark: SparkSession, root: str) -> DataFrame:
+    return curation.load_invoice_lines(read_table(spark, root, "invoice_line"), _out(spark, root, "invoice_line"))
+
+
+def raw_store_load(spark: SparkSession, root: str) -> DataFrame:
+    return curation.load_raw_store(spark, root, _out(spark, root, "curated"))
+
+
+def analysis_report_run(spark: SparkSession, root: str) -> DataFrame:
+    return report.run_report(spark, load_store(spark, root), _out(spark, root, "report"))
+
+
+# streams
+
+
+def invoice_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    out = _out(spark, root, "stream-invoice")
+    return streams.stream_invoice_upsert(streams.read_feed(spark, root, "invoice"), f"{out}/table", f"{out}/checkpoint")
+
+
+def invoice_line_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
+    out = _out(spark, root, "stream-invoice-line")
+    return streams.stream_line_dedup(streams.read_feed(spark, root, "invoice_line"), f"{out}/table",
+                                     f"{out}/checkpoint")
+
+
+def stream_revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
+    out = _out(spark, root, "stream-country-revenue")
+    totals = streams.stream_latest_version_totals(streams.read_feed(spark, root, "invoice"), F.col("billing_country"),
+                                                  f"{out}/state", f"{out}/checkpoint")
+    return totals.select(F.col("key").alias("country"), "num_invoices", "total_revenue")
+
+
+def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    out = _out(spark, root, "stream-daily-revenue")
+    totals = streams.stream_latest_version_totals(streams.read_feed(spark, root, "invoice"),
+                                                  F.to_date("invoice_date"), f"{out}/state", f"{out}/checkpoint")
+    return totals.select(F.col("key").alias("day"), F.col("num_invoices").alias("invoices"),
+                         F.col("total_revenue").alias("revenue"))
+
+
+def stream_monthly_revenue_watermarked(spark: SparkSession, root: str) -> DataFrame:
+    out = _out(spark, root, "stream-monthly-revenue")
+    return streams.stream_monthly_revenue(streams.read_feed(spark, root, "invoice"), "45 days", f"{out}/table",
+                                          f"{out}/checkpoint")
+
+
+def stream_market_track_sales(spark: SparkSession, root: str) -> DataFrame:
+    out = _out(spark, root, "stream-market-lines")
+    return streams.stream_market_track_sales(streams.read_feed(spark, root, "invoice_line"), load_store(spark, root),
+                                             f"{out}/table", f"{out}/checkpoint")
