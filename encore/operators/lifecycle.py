@@ -443,3 +443,31 @@ def customer_profile(store: Store, months: int = 3, years: int = 3) -> DataFrame
         F.when(F.col("first_purchase").isNull(), None)
         .when(F.col("first_purchase") <= years_before(newest, years), "Long-Term")
         .otherwise("New").alias("customer_type"))
+
+
+CHURNED_CUSTOMER_PROFILE_SQL = f"""
+WITH c AS ({CUSTOMER_LIFETIME_VALUE_SQL})
+SELECT is_churned, COUNT(*) AS customers, {ratio_sql('SUM(tenure_days)', 'COUNT(tenure_days)')} AS avg_tenure_days,
+       {ratio_sql('SUM(total_orders)', 'COUNT(total_orders)')} AS avg_orders,
+       {ratio_sql('SUM(total_spent)', 'COUNT(total_spent)')} AS avg_spent,
+       {ratio_sql('SUM(avg_order_value)', 'COUNT(avg_order_value)')} AS avg_order_value
+FROM c GROUP BY is_churned
+"""
+
+CUSTOMER_PROFILE_SQL = f"""
+WITH inv AS (SELECT customer_id, COUNT(*) AS orders, SUM(total) AS spent, MAX(invoice_date) AS last_purchase,
+                    MIN(invoice_date) AS first_purchase FROM invoice GROUP BY customer_id),
+gr AS (SELECT i.customer_id, g.name AS genre_name, SUM(l.unit_price * l.quantity) AS revenue
+       FROM invoice i JOIN invoice_line l ON l.invoice_id = i.invoice_id JOIN track t ON t.track_id = l.track_id
+       JOIN genre g ON g.genre_id = t.genre_id GROUP BY 1, 2),
+fav AS (SELECT customer_id, genre_name FROM gr
+        QUALIFY ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY revenue DESC NULLS LAST, genre_name) = 1)
+SELECT s.customer_id, s.country, COALESCE(s.company, 'N/A') AS company, COALESCE(inv.orders, 0) AS orders,
+       CAST(COALESCE(inv.spent, 0) AS DECIMAL(38,2)) AS spent, inv.last_purchase, fav.genre_name AS favourite_genre,
+       CAST(CASE WHEN inv.last_purchase IS NULL OR inv.last_purchase < {CHURN_CUTOFF_SQL} THEN 1 ELSE 0 END AS INTEGER)
+         AS is_churned,
+       CASE WHEN inv.first_purchase IS NULL THEN NULL
+            WHEN inv.first_purchase <= (SELECT MAX(invoice_date) FROM invoice) - INTERVAL 3 YEAR THEN 'Long-Term'
+            ELSE 'New' END AS customer_type
+FROM shopper s LEFT JOIN inv ON inv.customer_id = s.customer_id LEFT JOIN fav ON fav.customer_id = s.customer_id
+"""

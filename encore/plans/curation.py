@@ -138,3 +138,43 @@ def load_raw_store(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
 def curated_store(spark: SparkSession, out_dir: str) -> Store:
     """The curated tables written by :func:`load_raw_store`, as a store."""
     return Store(**{n: spark.read.schema(SCHEMAS[n]).parquet(f"{out_dir}/tables/{n}") for n in TABLES})
+
+
+LATEST_INVOICES_SQL = """
+SELECT DISTINCT * FROM invoice
+QUALIFY ROW_NUMBER() OVER (PARTITION BY invoice_id ORDER BY updated_at DESC) = 1
+"""
+
+INVOICE_VERSION_MERGE_SQL = LATEST_INVOICES_SQL
+
+INVOICE_LINE_DEDUP_SQL = "SELECT DISTINCT * FROM invoice_line"
+
+
+def _load_counts_sql() -> str:
+    steps = """
+WITH genre_k AS (SELECT DISTINCT * FROM genre),
+artist_k AS (SELECT DISTINCT * FROM artist),
+employee_k AS (SELECT DISTINCT * FROM employee),
+shopper_k AS (SELECT DISTINCT * FROM shopper),
+album_d AS (SELECT DISTINCT * FROM album),
+album_k AS (SELECT * FROM album_d WHERE artist_id IS NULL OR artist_id IN (SELECT artist_id FROM artist_k)),
+track_d AS (SELECT DISTINCT * FROM track),
+track_a AS (SELECT * FROM track_d WHERE album_id IS NULL OR album_id IN (SELECT album_id FROM album_k)),
+track_k AS (SELECT * FROM track_a WHERE genre_id IS NULL OR genre_id IN (SELECT genre_id FROM genre_k)),
+invoice_d AS (SELECT DISTINCT * FROM invoice
+              QUALIFY ROW_NUMBER() OVER (PARTITION BY invoice_id ORDER BY updated_at DESC) = 1),
+invoice_k AS (SELECT * FROM invoice_d WHERE customer_id IS NULL OR customer_id IN (SELECT customer_id FROM shopper_k)),
+invoice_line_d AS (SELECT DISTINCT * FROM invoice_line),
+invoice_line_i AS (SELECT * FROM invoice_line_d WHERE invoice_id IN (SELECT invoice_id FROM invoice_k)),
+invoice_line_k AS (SELECT * FROM invoice_line_i WHERE track_id IS NULL OR track_id IN (SELECT track_id FROM track_k))
+"""
+    deduped = {"genre": "genre_k", "artist": "artist_k", "employee": "employee_k", "shopper": "shopper_k",
+               "album": "album_d", "track": "track_d", "invoice": "invoice_d", "invoice_line": "invoice_line_d"}
+    rows = [f"""SELECT '{t}' AS table_name, (SELECT COUNT(*) FROM {t}) AS rows_read,
+       (SELECT COUNT(*) FROM {t}) - (SELECT COUNT(*) FROM {d}) AS rows_dropped,
+       (SELECT COUNT(*) FROM {d}) - (SELECT COUNT(*) FROM {t}_k) AS rows_quarantined,
+       (SELECT COUNT(*) FROM {t}_k) AS rows_written""" for t, d in deduped.items()]
+    return steps + "\nUNION ALL\n".join(rows)
+
+
+RAW_STORE_LOAD_SQL = _load_counts_sql()

@@ -70,3 +70,15 @@ def run_report(spark: SparkSession, store: Store, out_dir: str,
                       .agg(F.count(F.lit(1)).alias("rows_written"))
                       .select(F.lit(name).alias("analysis_name"), "rows_written"))
     return reduce(DataFrame.unionByName, counts)
+
+
+def _report_sql() -> str:
+    homes = (prepare, sales, customers, lifecycle, affinity)
+    parts = []
+    for name in STANDARD_ANALYSES:
+        sql = next(getattr(m, f"{name.upper()}_SQL") for m in homes if hasattr(m, f"{name.upper()}_SQL"))
+        parts.append(f"SELECT '{name}' AS analysis_name, (SELECT COUNT(*) FROM ({sql})) AS rows_written")
+    return "\nUNION ALL\n".join(parts)
+
+
+ANALYSIS_REPORT_RUN_SQL = _report_sql()
