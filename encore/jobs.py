@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import affinity, approx, customers, graph, lifecycle, quality, sales
 from pyspark.sql import functions as F
-from encore.operators import prepare
+from encore.operators import models, prepare
 from encore.plans import curation, report
 from encore.session import shared_dir
 from encore.sources.snapshots import input_tag, latest_version
@@ -381,3 +381,22 @@ def stream_market_track_sales(spark: SparkSession, root: str) -> DataFrame:
     out = _out(spark, root, "stream-market-lines")
     return streams.stream_market_track_sales(streams.read_feed(spark, root, "invoice_line"), load_store(spark, root),
                                              f"{out}/table", f"{out}/checkpoint")
+
+
+# models
+
+
+def churn_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.churn_propensity(load_store(spark, root), model_path=_out(spark, root, "churn-model"))
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    return models.customer_segments(load_store(spark, root))
+
+
+def lifetime_value_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.lifetime_value_forecast(load_store(spark, root))
+
+
+def track_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return models.track_recommendations(load_store(spark, root))
