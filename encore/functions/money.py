@@ -40,8 +40,10 @@ def exact_ratio(num: str | Column, den: str | Column, places: int = 2, times: in
     """``times x num / den`` rounded half away from zero to ``places`` decimals.
 
     Both operands are scaled to integers and divided with integral division,
-    so the rounding is exact whatever their size.  NULL when either operand is
-    NULL or the divisor is zero.  The result is DECIMAL(38, places).
+    so the rounding is exact.  The scaled quotient ``ratio x 10^places`` must
+    fit in a BIGINT (about 9.2e18), which ANSI mode enforces with an error
+    rather than a wrong value.  NULL when either operand is NULL or the divisor
+    is zero.  The result is DECIMAL(38, places).
     """
     if not 0 <= places <= 6:
         raise ValueError("places must lie between 0 and 6")
@@ -51,7 +53,8 @@ def exact_ratio(num: str | Column, den: str | Column, places: int = 2, times: in
     b = _as_hundredths(d)
     two_b = F.abs(b) * F.lit(2)
     q = F.call_function("div", F.abs(a) * F.lit(2 * 10 ** places) + F.abs(b), two_b)
-    signed = (q * F.signum(a) * F.signum(b)).cast("decimal(38,0)")
+    negative = (a < 0) != (b < 0)
+    signed = F.when(negative, -q).otherwise(q).cast("decimal(38,0)")
     value = (signed / F.lit(10 ** places)).cast(f"decimal(38,{places})")
     return F.when(b != 0, value)
 

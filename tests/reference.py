@@ -1,0 +1,56 @@
+"""Shared helpers: run reference SQL in DuckDB and compare row multisets."""
+
+import datetime as dt
+import decimal
+import math
+
+import duckdb
+
+from encore import jobs
+from encore.operators import affinity, customers, lifecycle, prepare, quality, sales
+from encore.plans import curation, report
+from encore.sources.store import TABLES
+from encore.streaming import invoices
+
+_HOMES = (sales, customers, lifecycle, affinity, quality, prepare, curation, report, invoices)
+
+
+def reference_queries() -> dict[str, str]:
+    """Every job that has reference SQL beside its code, by name."""
+    found = {}
+    for name in dir(jobs):
+        fn = getattr(jobs, name)
+        if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", "") != jobs.__name__:
+            continue
+        for home in _HOMES:
+            sql = getattr(home, f"{name.upper()}_SQL", None)
+            if sql:
+                found[name] = sql
+                break
+    return found
+
+
+def duck(root: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    return con
+
+
+def norm(v):
+    if v is None or (isinstance(v, float) and math.isnan(v)):
+        return None
+    if isinstance(v, (decimal.Decimal, float)):
+        return round(float(v), 6)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    return v
+
+
+def multiset(rows) -> list[tuple]:
+    out = [tuple(norm(x) for x in r) for r in rows]
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
