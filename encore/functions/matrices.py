@@ -1,0 +1,43 @@
+"""Sparse incidence matrices and distributed block products.
+
+Co-purchase scores are matrix products: with ``M`` the 0/1 customer-by-item
+incidence, ``MᵀM`` counts the customers holding each item pair and
+``M(MᵀM)`` sums those counts over each customer's items.  As joins these
+products pass one row per (customer, item, neighbour) triple; as Spark's
+block matrices the same work runs as dense multiplications on
+``BLOCK x BLOCK`` tiles, spread over the cluster by a grid partitioner.
+
+Entries move between DataFrames and matrices on the JVM side only: rows go
+in as an ``(i, j, value)`` DataFrame and come out the same way, never
+through Python.
+"""
+
+from __future__ import annotations
+
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg.distributed import BlockMatrix, CoordinateMatrix
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from encore.functions.indexing import dense_codes
+
+BLOCK = 1024
+
+
+def incidence(pairs: DataFrame, row: str, col: str, block: int = BLOCK) -> tuple[BlockMatrix, DataFrame, DataFrame]:
+    """The 0/1 matrix of distinct ``(row, col)`` pairs, with the codes used for each axis."""
+    held = pairs.select(row, col).where(F.col(row).isNotNull() & F.col(col).isNotNull()).distinct()
+    rows = dense_codes(held, row, "i")
+    cols = dense_codes(held, col, "j")
+    entries = (held.join(rows, row).join(cols, col)
+               .select(F.col("i").cast("long"), F.col("j").cast("long"), F.lit(1.0).alias("value")))
+    n_rows = rows.count()
+    n_cols = cols.count()
+    java = callMLlibFunc("createCoordinateMatrix", entries, n_rows, n_cols)
+    return CoordinateMatrix(java).toBlockMatrix(block, block), rows, cols
+
+
+def entries_of(matrix: BlockMatrix) -> DataFrame:
+    """Non-zero entries of a block matrix as an ``(i, j, value)`` DataFrame."""
+    coordinate = matrix.toCoordinateMatrix()
+    return callMLlibFunc("getMatrixEntries", coordinate._java_matrix_wrapper._java_model)
