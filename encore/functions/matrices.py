@@ -20,21 +20,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.indexing import dense_codes
+from encore.session import shared_dir
 
 BLOCK = 1024
 
 
-def incidence(pairs: DataFrame, row: str, col: str, block: int = BLOCK) -> tuple[BlockMatrix, DataFrame, DataFrame]:
-    """The 0/1 matrix of distinct ``(row, col)`` pairs, with the codes used for each axis."""
-    held = pairs.select(row, col).where(F.col(row).isNotNull() & F.col(col).isNotNull()).distinct()
+def incidence(pairs: DataFrame, row: str, col: str,
+              block: int = BLOCK) -> tuple[BlockMatrix, DataFrame, DataFrame, DataFrame]:
+    """The 0/1 matrix of distinct ``(row, col)`` pairs.
+
+    Returns the matrix, the codes of each axis (``row, i`` and ``col, j``) and
+    the distinct pairs themselves, materialised once in the shared
+    checkpoint folder because every later step reads them.
+    """
+    shared_dir(pairs.sparkSession)
+    held = (pairs.select(row, col).where(F.col(row).isNotNull() & F.col(col).isNotNull())
+            .distinct().checkpoint(eager=True))
     rows = dense_codes(held, row, "i")
     cols = dense_codes(held, col, "j")
     entries = (held.join(rows, row).join(cols, col)
                .select(F.col("i").cast("long"), F.col("j").cast("long"), F.lit(1.0).alias("value")))
-    n_rows = rows.count()
-    n_cols = cols.count()
-    java = callMLlibFunc("createCoordinateMatrix", entries, n_rows, n_cols)
-    return CoordinateMatrix(java).toBlockMatrix(block, block), rows, cols
+    java = callMLlibFunc("createCoordinateMatrix", entries, rows.count(), cols.count())
+    return CoordinateMatrix(java).toBlockMatrix(block, block), rows, cols, held
 
 
 def entries_of(matrix: BlockMatrix) -> DataFrame:
