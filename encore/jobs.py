@@ -123,6 +123,10 @@ def price_point_revenue(spark: SparkSession, root: str) -> DataFrame:
 def artist_catalog_summary(spark: SparkSession, root: str) -> DataFrame:
     return sales.artist_catalog_summary(load_store(spark, root))
 
+
+def track_length_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return sales.track_length_revenue(load_store(spark, root))
+
 # customers
 
 
@@ -165,6 +169,10 @@ def duplicate_customer_candidates(spark: SparkSession, root: str) -> DataFrame:
 def inter_purchase_interval(spark: SparkSession, root: str) -> DataFrame:
     return customers.inter_purchase_interval(load_store(spark, root))
 
+
+def repeat_buyer_rate(spark: SparkSession, root: str) -> DataFrame:
+    return customers.repeat_buyer_rate(load_store(spark, root))
+
 # lifecycle
 
 

@@ -657,3 +657,41 @@ SELECT ar.artist_id, ar.name,
         WHERE al.artist_id = ar.artist_id), 0) AS BIGINT) AS total_milliseconds
 FROM artist ar
 """
+
+
+# Track-length bands in minutes: lower bound inclusive, upper bound exclusive.
+LENGTH_BANDS = ((0, 2, "under 2 min"), (2, 4, "2-4 min"), (4, 6, "4-6 min"), (6, 10, "6-10 min"),
+                (10, None, "10 min and over"))
+
+
+def _length_band(ms):
+    band = F.lit(None).cast("string")
+    for low, high, label in reversed(LENGTH_BANDS):
+        cond = ms >= low * 60_000 if high is None else (ms >= low * 60_000) & (ms < high * 60_000)
+        band = F.when(cond, label).otherwise(band)
+    return band
+
+
+def track_length_revenue(store: Store) -> DataFrame:
+    """Line revenue, units and distinct tracks sold per track-length band.
+
+    Shows whether long recordings (live sets, hour-long tracks) earn their
+    catalogue space.  Lines are summed per track before the catalogue join.
+    """
+    per_track = (store.invoice_line.groupBy("track_id")
+                 .agg(F.sum(F.col("unit_price") * F.col("quantity")).alias("revenue"),
+                      F.sum("quantity").alias("quantity")))
+    tracks = store.track.select("track_id", _length_band(F.col("milliseconds")).alias("length_band"))
+    return (per_track.join(tracks, "track_id").groupBy("length_band")
+            .agg(F.count(F.lit(1)).alias("tracks_sold"), F.sum("quantity").cast("bigint").alias("quantity"),
+                 money_sum("revenue").alias("revenue")))
+
+
+TRACK_LENGTH_REVENUE_SQL = """
+SELECT CASE WHEN t.milliseconds < 120000 THEN 'under 2 min' WHEN t.milliseconds < 240000 THEN '2-4 min'
+            WHEN t.milliseconds < 360000 THEN '4-6 min' WHEN t.milliseconds < 600000 THEN '6-10 min'
+            ELSE '10 min and over' END AS length_band,
+       COUNT(DISTINCT t.track_id) AS tracks_sold, CAST(SUM(l.quantity) AS BIGINT) AS quantity,
+       CAST(SUM(l.unit_price * l.quantity) AS DECIMAL(38,2)) AS revenue
+FROM invoice_line l JOIN track t ON t.track_id = l.track_id GROUP BY 1
+"""
