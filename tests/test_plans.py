@@ -34,7 +34,7 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<billing_country:string,total:decimal(10,2)>" in text
 
 
-@pytest.mark.parametrize("name", ["top_customers_per_country", "top_track_per_customer",
+@pytest.mark.parametrize("name", ["top_customers_per_country", "top_track_per_customer", "top_album_per_top_genre",
                                   "top_genre_per_foreign_country", "top_tracks_per_country"])
 def test_per_group_top_k_uses_window_group_limit(spark, data_dir, name):
     assert "WindowGroupLimit" in plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
