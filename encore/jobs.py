@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from encore.operators import models, prepare
 from encore.plans import curation, report
 from encore.session import shared_dir
-from encore.sources.snapshots import input_tag, latest_version
+from encore.sources.snapshots import input_tag, latest_version, new_version_path
 from encore.sources.store import read_table
 from encore.streaming import invoices as streams
 from encore.sources.store import load_store
@@ -395,7 +395,8 @@ def stream_market_track_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def churn_propensity_model(spark: SparkSession, root: str) -> DataFrame:
-    return models.churn_propensity(load_store(spark, root), model_path=_out(spark, root, "churn-model"))
+    model_path = new_version_path(spark, _out(spark, root, "churn-model"))
+    return models.churn_propensity(load_store(spark, root), model_path=model_path)
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:

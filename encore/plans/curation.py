@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.sources.snapshots import append_rows, is_complete, latest_version, write_table, write_version
+from encore.sources.snapshots import append_rows, is_complete, latest_version, write_version
 from encore.sources.store import SCHEMAS, TABLES, Store, read_table
 
 
@@ -111,24 +111,26 @@ def _curate(spark: SparkSession, name: str, raw: DataFrame, written: dict[str, D
 def load_raw_store(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Curate the eight raw tables under ``root`` into ``out_dir``.
 
-    Writes ``{out_dir}/tables/{name}`` and ``{out_dir}/quarantine/{name}``
-    (the rejected rows with ``reason`` and ``table_name``).  A table whose
-    two folders are already complete is reused, so a stopped run resumes
-    where it left off.  Returns one row of counts per table.
+    Writes versioned folders under ``{out_dir}/quarantine/{name}`` (the
+    rejected rows with ``reason`` and ``table_name``) and then
+    ``{out_dir}/tables/{name}``.  A table with a finished folder is reused,
+    so a stopped run resumes where it left off.  Returns one row of counts
+    per table.
     """
     written: dict[str, DataFrame] = {}
     for name in LOAD_ORDER:
-        table_path, quarantine_path = f"{out_dir}/tables/{name}", f"{out_dir}/quarantine/{name}"
-        if not (is_complete(spark, table_path) and is_complete(spark, quarantine_path)):
+        table_base, quarantine_base = f"{out_dir}/tables/{name}", f"{out_dir}/quarantine/{name}"
+        if latest_version(spark, table_base) is None:
             kept, quarantined = _curate(spark, name, read_table(spark, root, name), written, out_dir)
-            write_table(quarantined, quarantine_path)
-            write_table(kept, table_path)
-        written[name] = spark.read.schema(SCHEMAS[name]).parquet(table_path)
+            write_version(quarantined, quarantine_base)
+            write_version(kept, table_base)
+        written[name] = spark.read.schema(SCHEMAS[name]).parquet(latest_version(spark, table_base))
     rows = []
     for name in TABLES:
         read = read_table(spark, root, name).select(F.count(F.lit(1))).scalar()
-        wrote = spark.read.parquet(f"{out_dir}/tables/{name}").select(F.count(F.lit(1))).scalar()
-        held = spark.read.parquet(f"{out_dir}/quarantine/{name}").select(F.count(F.lit(1))).scalar()
+        wrote = written[name].select(F.count(F.lit(1))).scalar()
+        held = (spark.read.parquet(latest_version(spark, f"{out_dir}/quarantine/{name}"))
+                .select(F.count(F.lit(1))).scalar())
         rows.append(spark.range(1).select(
             F.lit(name).alias("table_name"), read.alias("rows_read"),
             (read - wrote - held).alias("rows_dropped"), held.alias("rows_quarantined"), wrote.alias("rows_written")))
@@ -137,7 +139,8 @@ def load_raw_store(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
 
 def curated_store(spark: SparkSession, out_dir: str) -> Store:
     """The curated tables written by :func:`load_raw_store`, as a store."""
-    return Store(**{n: spark.read.schema(SCHEMAS[n]).parquet(f"{out_dir}/tables/{n}") for n in TABLES})
+    return Store(**{n: spark.read.schema(SCHEMAS[n]).parquet(latest_version(spark, f"{out_dir}/tables/{n}"))
+                    for n in TABLES})
 
 
 LATEST_INVOICES_SQL = """

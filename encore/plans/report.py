@@ -1,9 +1,9 @@
 """The shop's standard report run: every core analysis written to its own folder.
 
-Each analysis runs with its default parameters and is written to
-``{out_dir}/{name}``.  Spark marks a folder complete (``_SUCCESS``) only when
-its write job commits, so a restarted run skips finished analyses and redoes
-any that were cut off.
+Each analysis runs with its default parameters and is written to its own
+folder, ``{out_dir}/{name}/v=000001``.  Spark marks a folder complete
+(``_SUCCESS``) only when its write job commits, so a restarted run skips
+finished analyses and redoes any that were cut off, in a fresh folder.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import affinity, customers, lifecycle, prepare, sales
-from encore.sources.snapshots import is_complete, write_table
+from encore.sources.snapshots import latest_version, write_version
 from encore.sources.store import Store
 
 # The standard analyses, in the order the report runs them.
@@ -56,17 +56,17 @@ STANDARD_ANALYSES: dict[str, Callable[[Store], DataFrame]] = {
 
 def run_report(spark: SparkSession, store: Store, out_dir: str,
                analyses: dict[str, Callable[[Store], DataFrame]] | None = None) -> DataFrame:
-    """Write each analysis to ``{out_dir}/{name}``; return (analysis_name, rows_written).
+    """Write each analysis under ``{out_dir}/{name}``; return (analysis_name, rows_written).
 
-    Folders already complete are kept as they are.
+    Analyses with a finished folder are kept as they are.
     """
     chosen = analyses or STANDARD_ANALYSES
     counts = []
     for name, analysis in chosen.items():
-        path = f"{out_dir}/{name}"
-        if not is_complete(spark, path):
-            write_table(analysis(store), path)
-        counts.append(spark.read.parquet(path)
+        base = f"{out_dir}/{name}"
+        if latest_version(spark, base) is None:
+            write_version(analysis(store), base)
+        counts.append(spark.read.parquet(latest_version(spark, base))
                       .agg(F.count(F.lit(1)).alias("rows_written"))
                       .select(F.lit(name).alias("analysis_name"), "rows_written"))
     return reduce(DataFrame.unionByName, counts)

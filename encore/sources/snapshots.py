@@ -2,9 +2,11 @@
 
 A folder counts as a finished table only once Spark's ``_SUCCESS`` marker is
 in it: the marker is written when the write job commits, so a folder left
-behind by a stopped job is never mistaken for a complete one.  Versioned
-tables live in ``{base}/v=000001``, ``v=000002``, ...; readers take the
-newest finished version.
+behind by a stopped job is never mistaken for a complete one.  Tables live in
+versioned folders ``{base}/v=000001``, ``v=000002``, ...; readers take the
+newest finished version.  Writes always go to a folder that does not exist
+yet, so nothing stored is ever deleted or replaced; an attempt cut off
+mid-write is left behind and a fresh attempt folder (``v=000002.1``) is used.
 """
 
 from __future__ import annotations
@@ -35,8 +37,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as parquet at ``path`` (replacing an earlier write there) and read it back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as parquet at the new folder ``path`` and read it back.
+
+    The folder must not exist yet: nothing already stored is ever replaced.
+    """
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -45,33 +50,61 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def version_numbers(spark: SparkSession, base: str) -> list[int]:
+def _version_folders(spark: SparkSession, base: str) -> list[tuple[int, int, str, bool]]:
+    """(version, attempt, path, complete) for every ``v=NNNNNN[.A]`` folder under ``base``."""
     fs, hpath, jvm = _fs(spark, base)
     if not fs.exists(hpath):
         return []
     found = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS)):
-                found.append(int(name[2:]))
+        if not (status.isDirectory() and name.startswith("v=")):
+            continue
+        number, _, attempt = name[2:].partition(".")
+        if number.isdigit() and (attempt == "" or attempt.isdigit()):
+            done = bool(fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS)))
+            found.append((int(number), int(attempt or 0), f"{base}/{name}", done))
     return sorted(found)
 
 
+def version_numbers(spark: SparkSession, base: str) -> list[int]:
+    """Version numbers under ``base`` that have a finished write."""
+    return sorted({v for v, _, _, done in _version_folders(spark, base) if done})
+
+
+def version_path(spark: SparkSession, base: str, number: int) -> str | None:
+    """The finished folder of version ``number`` under ``base``, or None."""
+    done = [p for v, _, p, ok in _version_folders(spark, base) if v == number and ok]
+    return done[-1] if done else None
+
+
 def latest_version(spark: SparkSession, base: str) -> str | None:
     """Path of the newest finished version under ``base``, or None."""
-    versions = version_numbers(spark, base)
-    return f"{base}/v={versions[-1]:06d}" if versions else None
+    numbers = version_numbers(spark, base)
+    return version_path(spark, base, numbers[-1]) if numbers else None
+
+
+def new_version_path(spark: SparkSession, base: str, number: int | None = None) -> str:
+    """A folder under ``base`` that does not exist yet, for version ``number``.
+
+    Without ``number`` the version after every existing folder is used.  A
+    version whose earlier attempt was cut off gets a fresh attempt folder
+    beside it; the unfinished folder is left as it is and never read.
+    """
+    folders = _version_folders(spark, base)
+    if number is None:
+        number = max((v for v, _, _, _ in folders), default=0) + 1
+    attempts = [a for v, a, _, _ in folders if v == number]
+    suffix = "" if not attempts else f".{max(attempts) + 1}"
+    return f"{base}/v={number:06d}{suffix}"
 
 
-def write_version(df: DataFrame, base: str) -> DataFrame:
-    """Store ``df`` as the next version under ``base`` and return it read back.
+def write_version(df: DataFrame, base: str, number: int | None = None) -> DataFrame:
+    """Store ``df`` as a new version under ``base`` and return it read back.
 
     The new version never overwrites the one it may have been computed from.
     """
-    versions = version_numbers(df.sparkSession, base)
-    path = f"{base}/v={(versions[-1] + 1 if versions else 1):06d}"
-    return write_table(df, path)
+    return write_table(df, new_version_path(df.sparkSession, base, number))
 
 
 def input_tag(root: str) -> str:

@@ -98,3 +98,25 @@ def test_raw_load_accounts_for_every_row_and_reruns_the_same(spark, data_dir, sc
     assert store.invoice.groupBy("invoice_id").count().where("count > 1").count() == 0
     lines = store.invoice_line.join(store.invoice, "invoice_id", "left_anti")
     assert lines.count() == 0
+
+
+def test_report_run_skips_finished_and_redoes_cut_off_analyses(spark, data_dir, scratch):
+    from encore.operators import customers, sales
+    from encore.plans.report import run_report
+    from encore.sources.snapshots import latest_version
+
+    store = load_store(spark, f"{data_dir}/sf0.001")
+    chosen = {"revenue_by_country": sales.revenue_by_country, "customers_by_country": customers.customers_by_country}
+    # A folder left by a run that stopped mid-write: files but no commit marker.
+    os.makedirs(f"{scratch}/customers_by_country/v=000001")
+    with open(f"{scratch}/customers_by_country/v=000001/part-0.parquet", "w") as half_written:
+        half_written.write("cut off")
+    run_report(spark, store, scratch, {"revenue_by_country": chosen["revenue_by_country"]})
+    finished = latest_version(spark, f"{scratch}/revenue_by_country")
+    counts = {r.analysis_name: r.rows_written for r in run_report(spark, store, scratch, chosen).collect()}
+    assert latest_version(spark, f"{scratch}/revenue_by_country") == finished
+    redone = latest_version(spark, f"{scratch}/customers_by_country")
+    assert redone is not None and not redone.endswith("/v=000001")
+    assert os.path.exists(f"{scratch}/customers_by_country/v=000001/part-0.parquet")
+    assert counts == {"revenue_by_country": sales.revenue_by_country(store).count(),
+                      "customers_by_country": customers.customers_by_country(store).count()}
