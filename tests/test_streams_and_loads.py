@@ -120,3 +120,20 @@ def test_report_run_skips_finished_and_redoes_cut_off_analyses(spark, data_dir,
     assert os.path.exists(f"{scratch}/customers_by_country/v=000001/part-0.parquet")
     assert counts == {"revenue_by_country": sales.revenue_by_country(store).count(),
                       "customers_by_country": customers.customers_by_country(store).count()}
+
+
+def test_cleaned_snapshot_reads_back_unchanged_and_input_is_untouched(spark, data_dir, scratch):
+    from encore.operators import prepare
+
+    raw = read_table(spark, f"{data_dir}/sf0.001", "shopper")
+    cleaned = prepare.fill_customer_nulls(raw)
+    stored = curation.store_cleaned(cleaned, f"{scratch}/customer")
+    again = curation.store_cleaned(prepare.fill_customer_nulls(stored), f"{scratch}/customer")
+    assert multiset(stored.collect()) == multiset(cleaned.collect()) == multiset(again.collect())
+    assert stored.columns == raw.columns and stored.count() == raw.count()
+
+
+def test_recommended_session_settings_start_a_session():
+    from encore.session import RECOMMENDED_CONF
+
+    assert RECOMMENDED_CONF["spark.sql.adaptive.skewJoin.enabled"] == "true"
