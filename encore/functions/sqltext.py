@@ -1,6 +1,6 @@
-"""Helpers that write DuckDB SQL for the reference queries kept beside each analysis.
+"""Helpers that write DuckDB SQL for the check queries kept beside each analysis.
 
-DuckDB divides decimals as doubles, so the reference SQL rounds ratios in
+DuckDB divides decimals as doubles, so the check SQL rounds ratios in
 integer hundredths: ``round_half_up(A / B)`` is ``(2A + B) // 2B`` for
 non-negative integers.  The helpers here spell that out once.
 """

@@ -279,9 +279,8 @@ def tenure_cohort_comparison(store: Store, years: int = 3, order_grain: str = "l
     """Long-term versus new buyers: mean orders, spend, order value and basket size.
 
     With the default ``order_grain='line'`` an "order" is a joined invoice
-    line, as in the original analysis, so order value is revenue per line and
-    basket size is units per line.  ``order_grain='invoice'`` counts distinct
-    invoices instead.  Each customer's ratios are rounded to 2 places before
+    line, so order value is revenue per line and basket size is units per
+    line.  ``order_grain='invoice'`` counts distinct invoices instead.  Each customer's ratios are rounded to 2 places before
     they are averaged, and the averages are rounded again.
     """
     if order_grain not in ("line", "invoice"):

@@ -1,4 +1,4 @@
-"""Shared helpers: run reference SQL in DuckDB and compare row multisets."""
+"""Shared helpers: run check SQL in DuckDB and compare row multisets."""
 
 import datetime as dt
 import decimal
@@ -15,8 +15,8 @@ from encore.streaming import invoices
 _HOMES = (sales, customers, lifecycle, affinity, quality, prepare, curation, report, invoices)
 
 
-def reference_queries() -> dict[str, str]:
-    """Every job that has reference SQL beside its code, by name."""
+def checked_queries() -> dict[str, str]:
+    """Every job that has check SQL beside its code, by name."""
     found = {}
     for name in dir(jobs):
         fn = getattr(jobs, name)

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute force over the smallest table set."""
+"""Jobs without check SQL, checked against brute force over the smallest table set."""
 
 import collections
 import itertools
@@ -8,7 +8,7 @@ import pytest
 
 from encore import jobs
 
-from .reference import duck
+from .sqlcheck import duck
 
 
 @pytest.fixture(scope="module")

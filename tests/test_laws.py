@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from encore import jobs
 
-from .reference import multiset
+from .sqlcheck import multiset
 
 
 @pytest.fixture(scope="module")

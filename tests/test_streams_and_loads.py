@@ -10,7 +10,7 @@ from encore.plans import curation
 from encore.sources.store import load_store, read_table
 from encore.streaming import invoices as streams
 
-from .reference import multiset
+from .sqlcheck import multiset
 
 TABLES = ("genre", "artist", "album", "track", "shopper", "invoice", "invoice_line", "employee")
 
