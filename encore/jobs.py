@@ -375,7 +375,7 @@ def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     out = _out(spark, root, "stream-daily-revenue")
     totals = streams.stream_latest_version_totals(streams.read_feed(spark, root, "invoice"),
                                                   F.to_date("invoice_date"), f"{out}/state", f"{out}/checkpoint")
-    return totals.select(F.col("key").alias("day"), F.col("num_invoices").alias("invoices"),
+    return totals.select(F.to_date("key").alias("day"), F.col("num_invoices").alias("invoices"),
                          F.col("total_revenue").alias("revenue"))
 
 
