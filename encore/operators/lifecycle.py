@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.calendar import churn_cutoff, month_start, newest_invoice_date, years_before
-from encore.functions.money import SUM_TYPE, exact_mean, exact_ratio, money_sum, money_sum_or_zero, percent
+from encore.functions.money import SUM_TYPE, exact_mean, exact_ratio, money_sum_or_zero, percent
 from encore.functions.ranking import keep_top_per_group
 from encore.functions.sqltext import percent_sql, ratio_sql
 from encore.operators.facts import catalogue_tracks, invoice_lines
