@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import uuid
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Checkpoint files go once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Stream de-duplication remembers every line id seen; RocksDB keeps that
     # state on local disk instead of executor memory.
     "spark.sql.streaming.stateStore.providerClass":
@@ -33,17 +36,17 @@ def build_session(master: str | None = None, app_name: str = "encore",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; the caller must set it.
+    Read from ``spark.checkpoint.dir``.  Where that is unset, a session that
+    runs in one process gets a temporary folder; a cluster must set it.
     """
+    context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if path and not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    spark.sparkContext.setCheckpointDir(path)
+        if not context.getCheckpointDir():
+            if not re.match(r"local($|\[)", context.master):
+                raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="encore-"))
+        path = context.getCheckpointDir()
     return path.rstrip("/")
-
-
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared folder, unique to this call."""
-    return f"{shared_dir(spark)}/encore/{purpose}-{uuid.uuid4().hex[:12]}"
