@@ -1,0 +1,17 @@
+"""Cut a job's lineage with tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from encore.session import shared_dir
+
+
+def settled(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once and keep it in the shared checkpoint folder.
+
+    Later steps read the stored rows, so a lost executor costs one task's
+    read, not the steps before it.
+    """
+    shared_dir(frame.sparkSession)
+    return frame.checkpoint()
