@@ -71,6 +71,13 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return row(_BASE), row(_BASE_INVERSE)
 
 
+def span_hashes(codes: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Hash each span of ``codes`` (overwritten) from one start to the next; zeros at a span's end don't count."""
+    power, inverse = _powers(max(SLICE_BYTES, 1 << int(len(codes) - 1).bit_length()))
+    codes *= power[: len(codes)]
+    return mix(np.add.reduceat(codes, start) * inverse[start])
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes of all texts and their offsets; a null counts as an empty text."""
     column = column.cast(pa.large_string()).fill_null("")
@@ -105,12 +112,9 @@ def _split(raw: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray) -> Words
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     data = LOWER[raw]
     if len(start):
-        size = max(SLICE_BYTES, 1 << int(len(raw) - 1).bit_length())
-        power, inverse = _powers(size)
         codes = _BYTE_CODE[data]
-        codes *= power[: len(raw)]
         codes *= inside
-        code = mix(np.add.reduceat(codes, start) * inverse[start])
+        code = span_hashes(codes, start)
     else:
         code = np.empty(0, dtype=np.uint64)
     return Words(data, np.searchsorted(start, bounds), start, end, code)
