@@ -41,14 +41,14 @@ from encore.llm.wordhash import mix, words
 
 #: Counts up to this one are discounted.
 SMALL = 5
-#: At most so many pairs, and so many words, are treated as common.
-COMMON = 20_000
+#: At most so many pairs, and so many words, are treated as common; their numbers fit into 16 bits.
+COMMON = 60_000
 #: A pair or word that occurs less often is never common.
 COMMON_COUNT = 1_000
-CHUNK_TOKENS = 4_000_000
+CHUNK_TOKENS = 1_000_000
 CHUNK_TEXTS = 60_000
 #: Tokens that one partition of words holds.
-PART_TOKENS = 4_000_000
+PART_TOKENS = 2_000_000
 
 BEGIN, END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 _MESSAGE = "part long, chunk long, data binary"
@@ -76,7 +76,7 @@ def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def _narrow(code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The upper 48 bits, which tell histories apart well enough, in two arrays."""
+    """The upper 48 bits, which tell words apart well enough, in two arrays."""
     return (code >> np.uint64(32)).astype(np.uint32), (code >> np.uint64(16)).astype(np.uint16)
 
 
@@ -134,6 +134,23 @@ def _find(table: np.ndarray, code: np.ndarray) -> np.ndarray:
     return np.where(table[at] == code, at, -1)
 
 
+def _coded(table: np.ndarray, code: np.ndarray, runs: bool = False) -> tuple[np.ndarray, ...]:
+    """Words as short numbers if they are common, else as hashes; ``runs`` writes repeats of sorted words as counts."""
+    counts = ()
+    if runs:
+        code, n = np.unique(code, return_counts=True)
+        counts = (n.astype(np.min_scalar_type(int(n.max(initial=0)))),)
+    at = _find(table, code)
+    return (*counts, (at + 1).astype(np.uint16), *_narrow(code[at < 0]))
+
+
+def _decoded(table: np.ndarray, short: np.ndarray, high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """The upper 48 bits of the words' hashes."""
+    code = np.concatenate((np.zeros(1, np.uint64), table >> np.uint64(16) << np.uint64(16)))[short]
+    code[short == 0] = _widen(high, low)
+    return code
+
+
 def _common(documents: DataFrame) -> tuple[Common, dict[int, tuple[int, int]], int]:
     """Common words and pairs, the history and word of each common pair, and the number of training tokens."""
     schema = "before long, word long, n long"
@@ -185,7 +202,7 @@ def _common(documents: DataFrame) -> tuple[Common, dict[int, tuple[int, int]], i
 
 
 def _text_sums(text: np.ndarray, n: int, word_count: np.ndarray, pair_count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per text: three sums of logarithms, and numbers of tokens.
+    """Per text: sums of logarithms for the base score and the score, and numbers of tokens.
 
     The numbers are of known tokens, of seen pairs by count from 1 to
     ``SMALL``, and of words in unseen pairs by count from 0 to ``SMALL`` and
@@ -197,7 +214,7 @@ def _text_sums(text: np.ndarray, n: int, word_count: np.ndarray, pair_count: np.
     seen = pair_count > 0
     used = np.where(seen, pair_count, word_count)
     # A word's count as a history is its count as a word, and the begin and the end of texts are equally many.
-    logs = np.stack([add(np.log10(word_count + 0.1)), add(np.log10(word_count + 1)), add(np.log10(np.maximum(used, 1)))])
+    logs = np.stack([add(np.log10(word_count + 0.1)), add(np.log10(np.maximum(used, 1) / (word_count + 1)))])
     alone = np.where(seen, -1, np.minimum(word_count, SMALL + 1))
     counts = np.stack([add(word_count > 0), *(add(pair_count == r) for r in range(1, SMALL + 1)), *(add(alone == q) for q in range(SMALL + 2))])
     return logs, counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
@@ -227,16 +244,16 @@ def _deal(common, parts: int) -> Callable:
             sizes = np.bincount(c.text, minlength=len(c.ids))
             rows = [(-2 - chunk, chunk, _pack("texts", c.ids, c.training, sizes)), (-2 - chunk, chunk, _pack("sums", *sums))]
 
+            # Common words are spread by pair, all others go by word.
+            to = (route >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
             order = np.flatnonzero(~here)
-            order = order[np.argsort(route[order])]
-            route = route[order]
-            cuts = _cut(route, parts)
+            order = order[np.lexsort((c.word[order], to[order]))]
+            cuts = np.searchsorted(to[order], np.arange(parts + 1))
             for part in range(parts):
-                mine = slice(cuts[part], cuts[part + 1])
-                if cuts[part] < cuts[part + 1]:
-                    codes, first, runs = np.unique(route[mine], return_index=True, return_counts=True)
-                    rows.append((part, chunk, _pack(codes, runs.astype(np.uint32), given[order[mine]][first], *_narrow(c.before[order[mine]]),
-                                                    c.text[order[mine]].astype(np.uint16), c.training, len(c.ids))))
+                mine = order[cuts[part] : cuts[part + 1]]
+                if len(mine):
+                    rows.append((part, chunk, _pack(*_coded(table.words, c.word[mine], runs=True), *_coded(table.words, c.before[mine]),
+                                                    c.text[mine].astype(np.uint16), c.training, len(c.ids))))
             yield _messages(rows)
 
     return deal
@@ -251,23 +268,23 @@ def _history_sums(before: np.ndarray, pair_count: np.ndarray, word_count: np.nda
     return code, small.astype(np.min_scalar_type(int(small.max(initial=0)))), by(large, word_count[large].astype(float))
 
 
-def _count(parts: int) -> Callable:
+def _count(common, parts: int) -> Callable:
     """Count the words and pairs of one partition; pass on sums by text and by history, and open questions."""
 
     def count(group: pa.Table) -> pa.Table:
         chunks, data = group["chunk"].to_pylist(), group["data"].to_pylist()
         if group["part"][0].as_py() < 0:
             return group.set_column(0, "part", pa.array([SCORES] * len(group), pa.int64()))
-        codes, runs, given, high, low, text, training, texts = zip(*map(_unpack, data))
-        del data
+        *columns, text, training, texts = zip(*map(_unpack, data))
+        del data, group
         base = np.concatenate(([0], np.cumsum(texts)))
         learnt = np.concatenate([t < n for t, n in zip(text, training)])
         text = np.concatenate([t + b for t, b in zip(text, base[:-1])])
-        before = _widen(np.concatenate(high), np.concatenate(low))
-        found, word = np.unique(np.concatenate(codes), return_inverse=True)
-        fixed = np.zeros(len(found), dtype=np.int64)
-        fixed[word] = np.concatenate(given)
-        word = np.repeat(word, np.concatenate(runs))
+        runs, short, *rest = map(np.concatenate, columns)
+        found, first, word = np.unique(_decoded(common.value.words, short, *rest[:2]), return_index=True, return_inverse=True)
+        fixed = np.concatenate(([0], common.value.word_counts))[short[first]]
+        word = np.repeat(word, runs)
+        before = _decoded(common.value.words, *rest[2:])
         count = np.bincount(word[learnt], minlength=len(found))
         word_count = np.where(fixed > 0, fixed, count)
         _, first, pair = np.unique(mix(before) ^ (word.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True, return_inverse=True)
@@ -369,7 +386,7 @@ def _finish(shared: Discounts) -> Callable:
                 weights.append(content)
         base = logs[0] - sizes * math.log10(shared.tokens + 0.1 * (shared.vocabulary + 1))
         alone = np.log10(np.concatenate(([shared.unknown], shared.word[1:], [1.0])) / (shared.tokens + 1))
-        score = logs[2] - logs[1] + np.log10(shared.pair[1:]) @ counts[1 : SMALL + 1] + alone @ counts[SMALL + 1 :]
+        score = logs[1] + np.log10(shared.pair[1:]) @ counts[1 : SMALL + 1] + alone @ counts[SMALL + 1 :]
         # An unseen pair has no count to divide by its history's: the backoff weight makes up for that.
         for text, weight in weights:
             score[text] += weight
@@ -393,8 +410,9 @@ def katz_scores(documents: DataFrame, training: Column, id_col: str = "doc_id",
     texts = documents.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.coalesce(training, F.lit(False)).alias("training"), F.col(f"`{text_col}`").alias("text"))
     common, pairs, tokens = _common(texts)
     parts = max(1, -(-tokens // PART_TOKENS))
-    dealt = texts.mapInArrow(_deal(spark.sparkContext.broadcast(common), parts), _MESSAGE)
-    counted = settled(dealt.groupBy("part").applyInArrow(_count(parts), _MESSAGE))
+    shared_common = spark.sparkContext.broadcast(common)
+    dealt = texts.mapInArrow(_deal(shared_common, parts), _MESSAGE)
+    counted = settled(dealt.groupBy("part").applyInArrow(_count(shared_common, parts), _MESSAGE))
 
     of_pairs, of_words, vocabulary = np.zeros(SMALL + 1), np.zeros(SMALL + 1), len(common.words)
     for r in counted.where(F.col("part") == TOTALS).collect():
