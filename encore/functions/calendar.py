@@ -44,3 +44,10 @@ def newest_invoice_date(invoice: DataFrame) -> Column:
 def churn_cutoff(invoice: DataFrame, months: int = 3) -> Column:
     """The newest invoice date minus ``months`` calendar months."""
     return months_before(newest_invoice_date(invoice), months)
+
+
+def epoch_seconds(ts: str | Column) -> Column:
+    """Seconds from 1970 to a time without zone, the same in every session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    clock = F.hour(c) * 3600 + F.minute(c) * 60 + F.date_part(F.lit("SECOND"), c).cast("double")
+    return F.unix_date(F.to_date(c)) * F.lit(86_400.0) + clock

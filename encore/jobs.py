@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from encore.operators import models, prepare
 from encore.plans import curation, report
 from encore.session import shared_dir
-from encore.sources.snapshots import input_tag, latest_version, new_version_path
-from encore.sources.store import read_table
+from encore.sources.snapshots import input_tag, latest_version, new_version_path, run_folder
+from encore.sources.store import TABLES, load_store, read_table, table_path
 from encore.streaming import invoices as streams
-from encore.sources.store import load_store
 
 # sales
 
@@ -170,6 +169,19 @@ def inter_purchase_interval(spark: SparkSession, root: str) -> DataFrame:
     return customers.inter_purchase_interval(load_store(spark, root))
 
 
+def repeat_within_90_days(spark: SparkSession, root: str) -> DataFrame:
+    return customers.repeat_within_90_days(load_store(spark, root))
+
+
+def customer_spend_change(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_spend_change(load_store(spark, root))
+
+
+def employee_support_load(spark: SparkSession, root: str) -> DataFrame:
+    support = spark.read.schema("customer_id BIGINT, support_rep_id BIGINT").parquet(table_path(root, "shopper_support"))
+    return customers.employee_support_load(load_store(spark, root), support)
+
+
 def repeat_buyer_rate(spark: SparkSession, root: str) -> DataFrame:
     return customers.repeat_buyer_rate(load_store(spark, root))
 
@@ -302,9 +314,13 @@ def approx_monthly_active_buyers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _out(spark: SparkSession, root: str, what: str) -> str:
-    """Output folder for one job: per input folder and per application, under the shared folder."""
-    app = spark.sparkContext.applicationId
-    return f"{shared_dir(spark)}/encore/{input_tag(root)}-{app}/{what}"
+    """The stored table's folder, the same in every session."""
+    return f"{shared_dir(spark)}/encore/{input_tag(root)}/{what}"
+
+
+def _run(spark: SparkSession, root: str, what: str, tables: tuple[str, ...] = TABLES, grows: bool = False) -> str:
+    """The folder in which a job on these tables goes on after a stop; changed tables start a new one."""
+    return run_folder(spark, _out(spark, root, what), [table_path(root, t) for t in tables], grows)
 
 
 # preparation
@@ -327,7 +343,10 @@ def root_employees(spark: SparkSession, root: str) -> DataFrame:
 def album_release_year_column(spark: SparkSession, root: str) -> DataFrame:
     base = _out(spark, root, "album")
     stored = latest_version(spark, base)
-    album = spark.read.parquet(stored) if stored else read_table(spark, root, "album")
+    album = read_table(spark, root, "album")
+    if stored:
+        years = spark.read.parquet(stored).select("album_id", "ReleaseYear").dropDuplicates(["album_id"])
+        album = album.join(years, "album_id", "left")
     return curation.store_cleaned(prepare.add_release_year(album), base)
 
 
@@ -343,36 +362,36 @@ def invoice_line_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_store_load(spark: SparkSession, root: str) -> DataFrame:
-    return curation.load_raw_store(spark, root, _out(spark, root, "curated"))
+    return curation.load_raw_store(spark, root, _run(spark, root, "curated"))
 
 
 def analysis_report_run(spark: SparkSession, root: str) -> DataFrame:
-    return report.run_report(spark, load_store(spark, root), _out(spark, root, "report"))
+    return report.run_report(spark, load_store(spark, root), _run(spark, root, "report"))
 
 
 # streams
 
 
 def invoice_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
-    out = _out(spark, root, "stream-invoice")
+    out = _run(spark, root, "stream-invoice", ("invoice",), grows=True)
     return streams.stream_invoice_upsert(streams.read_feed(spark, root, "invoice"), f"{out}/table", f"{out}/checkpoint")
 
 
 def invoice_line_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
-    out = _out(spark, root, "stream-invoice-line")
+    out = _run(spark, root, "stream-invoice-line", ("invoice_line",), grows=True)
     return streams.stream_line_dedup(streams.read_feed(spark, root, "invoice_line"), f"{out}/table",
                                      f"{out}/checkpoint")
 
 
 def stream_revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
-    out = _out(spark, root, "stream-country-revenue")
+    out = _run(spark, root, "stream-country-revenue", ("invoice",), grows=True)
     totals = streams.stream_latest_version_totals(streams.read_feed(spark, root, "invoice"), F.col("billing_country"),
                                                   f"{out}/state", f"{out}/checkpoint")
     return totals.select(F.col("key").alias("country"), "num_invoices", "total_revenue")
 
 
 def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
-    out = _out(spark, root, "stream-daily-revenue")
+    out = _run(spark, root, "stream-daily-revenue", ("invoice",), grows=True)
     totals = streams.stream_latest_version_totals(streams.read_feed(spark, root, "invoice"),
                                                   F.to_date("invoice_date"), f"{out}/state", f"{out}/checkpoint")
     return totals.select(F.to_date("key").alias("day"), F.col("num_invoices").alias("invoices"),
@@ -380,13 +399,13 @@ def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_monthly_revenue_watermarked(spark: SparkSession, root: str) -> DataFrame:
-    out = _out(spark, root, "stream-monthly-revenue")
-    return streams.stream_monthly_revenue(streams.read_feed(spark, root, "invoice"), "45 days", f"{out}/table",
+    out = _run(spark, root, "stream-monthly-revenue", ("invoice",), grows=True)
+    return streams.stream_monthly_revenue(streams.read_feed(spark, root, "invoice"), 45, f"{out}/table",
                                           f"{out}/checkpoint")
 
 
 def stream_market_track_sales(spark: SparkSession, root: str) -> DataFrame:
-    out = _out(spark, root, "stream-market-lines")
+    out = _run(spark, root, "stream-market-lines", ("invoice_line",), grows=True)
     return streams.stream_market_track_sales(streams.read_feed(spark, root, "invoice_line"), load_store(spark, root),
                                              f"{out}/table", f"{out}/checkpoint")
 

@@ -14,26 +14,19 @@ from encore.sources.store import Store
 
 # Relative standard deviation of the HyperLogLog++ distinct-count sketches.
 DISTINCT_RSD = 0.01
+# A sketch of buyers has 2 ** SKETCH_BITS registers.
+SKETCH_BITS = 14
 # Rank accuracy of the quantile sketch: rank error is at most 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_buyers_per_track(store: Store, rsd: float = DISTINCT_RSD, exact_below: int = 200) -> DataFrame:
-    """Estimated distinct customers who bought each track.
-
-    Tracks whose sketch estimate is under ``exact_below`` are recounted
-    exactly; they have few lines, so the distinct step stays small, while
-    popular tracks keep the sketch.
-    """
+def approx_buyers_per_track(store: Store) -> DataFrame:
+    """Estimated distinct customers who bought each track, exact for tracks with few buyers."""
     lines = store.invoice_line.where(F.col("track_id").isNotNull()).select("invoice_id", "track_id")
     invoices = store.invoice.where(F.col("customer_id").isNotNull()).select("invoice_id", "customer_id")
-    bought = lines.join(invoices, "invoice_id").select("track_id", "customer_id")
-    estimate = bought.groupBy("track_id").agg(F.approx_count_distinct("customer_id", rsd).alias("estimate"))
-    small = estimate.where(F.col("estimate") < exact_below).select("track_id")
-    exact = (bought.join(small, "track_id", "left_semi").distinct()
-             .groupBy("track_id").agg(F.count(F.lit(1)).alias("exact")))
-    return (estimate.join(exact, "track_id", "left")
-            .select("track_id", F.coalesce("exact", "estimate").cast("bigint").alias("buyers")))
+    sketch = F.hll_sketch_agg("customer_id", SKETCH_BITS)
+    return (lines.join(invoices, "invoice_id").groupBy("track_id")
+            .agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("buyers")))
 
 
 def approx_monthly_active_buyers(store: Store, rsd: float = DISTINCT_RSD) -> DataFrame:

@@ -605,7 +605,7 @@ GROUP BY 1
 
 def unsold_tracks(store: Store) -> DataFrame:
     """Catalogue tracks that appear on no invoice line (an anti-join)."""
-    sold = store.invoice_line.where(F.col("track_id").isNotNull()).select("track_id")
+    sold = store.invoice_line.where(F.col("track_id").isNotNull()).select("track_id").distinct()
     return (store.track.join(sold, "track_id", "left_anti")
             .select("track_id", "name", "album_id", "genre_id"))
 

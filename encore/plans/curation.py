@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.sources.snapshots import append_rows, is_complete, latest_version, write_version
+from encore.sources.snapshots import latest_version, version_numbers, version_path, write_version
 from encore.sources.store import SCHEMAS, TABLES, Store, read_table
 
 
@@ -56,19 +56,22 @@ def merge_invoice_versions(raw: DataFrame, base: str) -> DataFrame:
     return write_version(latest_invoice_versions(rows), base)
 
 
-def load_invoice_lines(batch: DataFrame, path: str) -> DataFrame:
-    """Append the lines of ``batch`` whose id is not yet in the table at ``path``.
+def load_invoice_lines(batch: DataFrame, base: str) -> DataFrame:
+    """Append the lines of ``batch`` whose id is not yet in the table at ``base``.
 
     Copies inside the batch collapse first; ids already stored are skipped
-    with an anti-join, so re-loading a batch adds nothing.  Returns the table.
+    with an anti-join, so re-loading a batch adds nothing.  Each load has its own
+    version folder, and only finished loads are read, so one that was cut off
+    leaves nothing behind in the table.  Returns the table.
     """
     spark = batch.sparkSession
     fresh = batch.select(*SCHEMAS["invoice_line"].fieldNames()).dropDuplicates(["invoice_line_id"])
-    if is_complete(spark, path):
-        stored = spark.read.schema(SCHEMAS["invoice_line"]).parquet(path).select("invoice_line_id")
-        fresh = fresh.join(stored, "invoice_line_id", "left_anti")
-    append_rows(fresh, path)
-    return spark.read.schema(SCHEMAS["invoice_line"]).parquet(path)
+    lines = spark.read.schema(SCHEMAS["invoice_line"])
+    loads = [version_path(spark, base, v) for v in version_numbers(spark, base)]
+    if loads:
+        fresh = fresh.join(lines.parquet(*loads).select("invoice_line_id"), "invoice_line_id", "left_anti")
+    write_version(fresh, base)
+    return lines.parquet(*(version_path(spark, base, v) for v in version_numbers(spark, base)))
 
 
 # Reference checks of the raw load, in the order they are applied:

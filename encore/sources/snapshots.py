@@ -45,11 +45,6 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def append_rows(df: DataFrame, path: str) -> None:
-    """Append ``df`` to the parquet table at ``path``."""
-    df.write.mode("append").parquet(path)
-
-
 def _version_folders(spark: SparkSession, base: str) -> list[tuple[int, int, str, bool]]:
     """(version, attempt, path, complete) for every ``v=NNNNNN[.A]`` folder under ``base``."""
     fs, hpath, jvm = _fs(spark, base)
@@ -110,3 +105,37 @@ def write_version(df: DataFrame, base: str, number: int | None = None) -> DataFr
 def input_tag(root: str) -> str:
     """A short stable tag for an input folder, so outputs of different inputs never mix."""
     return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+
+
+def _data_files(spark: SparkSession, path: str) -> set[tuple[str, int, int]]:
+    """Name, size and time of change of each data file of a table."""
+    fs, hpath, _ = _fs(spark, path)
+    if not fs.exists(hpath):
+        return set()
+    found, entries = set(), fs.listFiles(hpath, True)
+    while entries.hasNext():
+        status = entries.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            found.add((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return found
+
+
+def run_folder(spark: SparkSession, base: str, inputs: list[str], grows: bool = False) -> str:
+    """The folder below ``base`` in which a job on these ``inputs`` goes on after a stop.
+
+    The same files lead to the same folder, in any session.  Changed files
+    start a new one; with ``grows``, files that are only added don't.
+    """
+    now = set().union(*(_data_files(spark, path) for path in inputs))
+    stored, run = latest_version(spark, f"{base}/inputs"), 1
+    if stored:
+        rows = spark.read.parquet(stored).collect()
+        known = {(r.file, r.size, r.changed) for r in rows if r.file}
+        run = rows[0].run
+        if now == known:
+            return f"{base}/run-{run}"
+        if not (grows and known <= now):
+            run += 1
+    rows = [(run, *file) for file in sorted(now)] or [(run, None, None, None)]
+    write_version(spark.createDataFrame(rows, "run int, file string, size long, changed long"), f"{base}/inputs")
+    return f"{base}/run-{run}"

@@ -5,7 +5,8 @@ from datetime import datetime
 import numpy as np
 from pyspark.sql import functions as F
 
-from encore.operators.graph import connected_components, employee_hierarchy, weighted_pagerank
+from encore.functions.components import connected_components
+from encore.operators.graph import employee_hierarchy, weighted_pagerank
 from encore.sources.store import SCHEMAS, Store
 
 
@@ -28,11 +29,14 @@ def test_hierarchy_roots_depths_and_broken_chains(spark):
 
 def test_components_take_smallest_id(spark):
     edges = [(1, 2), (2, 3), (10, 11), (5, 5)]
-    nodes = spark.createDataFrame([(i,) for i in (1, 2, 3, 5, 10, 11, 12)], "id long")
-    both = edges + [(b, a) for a, b in edges]
-    e = spark.createDataFrame(both, "src long, dst long")
-    got = {r.id: r.label for r in connected_components(nodes, e).collect()}
-    assert got == {1: 1, 2: 1, 3: 1, 5: 5, 10: 10, 11: 10, 12: 12}
+    e = spark.createDataFrame(edges + [(b, a) for a, b in edges], "src long, dst long")
+    assert {r.node: r.component for r in connected_components(e).collect()} == {1: 1, 2: 1, 3: 1, 10: 10, 11: 10}
+
+
+def test_long_chain_is_one_component(spark):
+    chain = spark.range(3000).selectExpr("(id * 7919) % 3001 a", "((id + 1) * 7919) % 3001 b")
+    rows = connected_components(chain).collect()
+    assert len({r.node for r in rows}) == 3001 and {r.component for r in rows} == {0}
 
 
 def test_pagerank_matches_power_iteration(spark):

@@ -1,13 +1,19 @@
 """Streams over a feed split into several files, restarts, and re-runnable loads."""
 
+import glob
 import os
+import subprocess
+import sys
+from datetime import datetime
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from encore.plans import curation
-from encore.sources.store import load_store, read_table
+from encore.sources.snapshots import run_folder
+from encore.sources.store import SCHEMAS, load_store, read_table
 from encore.streaming import invoices as streams
 
 from .sqlcheck import multiset
@@ -65,7 +71,7 @@ def test_country_totals_follow_latest_versions(spark, feed_root, scratch):
 
 def test_watermarked_months_never_exceed_batch_totals(spark, feed_root, scratch):
     got = streams.stream_monthly_revenue(streams.read_feed(spark, feed_root, "invoice", files_per_batch=1),
-                                         "45 days", f"{scratch}/table", f"{scratch}/ck").collect()
+                                         45, f"{scratch}/table", f"{scratch}/ck").collect()
     full = {r.m: r.n for r in read_table(spark, feed_root, "invoice")
             .groupBy(F.to_date(F.trunc(F.to_date("invoice_date"), "month")).alias("m"))
             .agg(F.count_distinct("invoice_id").alias("n")).collect()}
@@ -137,3 +143,60 @@ def test_recommended_session_settings_start_a_session():
     from encore.session import RECOMMENDED_CONF
 
     assert RECOMMENDED_CONF["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def _invoice(number, date, loaded, total=1):
+    # Made-up invoices: only ids, dates and totals matter here.
+    return (number, 1, date, "a", "c", None, "USA", None, Decimal(total), loaded)
+
+
+def test_late_invoice_counts_until_its_month_is_final(spark, scratch):
+    feed = f"{scratch}/feed.parquet"
+    days = [datetime(2024, 1, 5), datetime(2024, 3, 3), datetime(2024, 1, 31), datetime(2024, 6, 1), datetime(2024, 6, 2), datetime(2024, 1, 20), datetime(2024, 12, 1), datetime(2024, 12, 2)]
+    for i, day in enumerate(days):
+        rows = spark.createDataFrame([_invoice(i, day, datetime(2024, 1, 1))], SCHEMAS["invoice"])
+        rows.coalesce(1).write.mode("append").parquet(feed)
+        newest = max(glob.glob(f"{feed}/part-*"), key=os.path.getmtime)
+        os.utime(newest, (1_000_000 + i * 10,) * 2)
+    got = streams.stream_monthly_revenue(spark.readStream.schema(SCHEMAS["invoice"]).option("maxFilesPerTrigger", 1).parquet(feed),
+                                         45, f"{scratch}/out", f"{scratch}/ck")
+    found = {r.month.month: r.invoices for r in got.collect()}
+    assert found[1] == 2 and found[3] == 1 and found[6] == 2
+
+
+def test_line_load_ignores_what_a_stopped_load_left(spark, data_dir, scratch):
+    raw = read_table(spark, f"{data_dir}/sf0.001", "invoice_line")
+    raw.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/lines/v=000001")
+    assert not os.path.exists(f"{scratch}/lines/v=000001/_SUCCESS")
+    assert curation.load_invoice_lines(raw, f"{scratch}/lines").count() == raw.select("invoice_line_id").distinct().count()
+
+
+def test_run_folder_follows_its_input(spark, scratch):
+    table, base = f"{scratch}/t.parquet", f"{scratch}/job"
+    spark.range(3).coalesce(1).write.parquet(table)
+    first = run_folder(spark, base, [table], grows=True)
+    assert run_folder(spark, base, [table], grows=True) == first
+    spark.range(2).coalesce(1).write.mode("append").parquet(table)
+    assert run_folder(spark, base, [table], grows=True) == first
+    os.utime(glob.glob(f"{table}/part-*")[0], (5, 5))
+    changed = run_folder(spark, base, [table], grows=True)
+    assert changed != first and run_folder(spark, base, [table]) == changed
+
+
+RESTARTED = """
+import sys
+from encore import jobs
+from encore.session import build_session
+spark = build_session("local[2]", conf={"spark.ui.enabled": "false", "spark.checkpoint.dir": sys.argv[1], "spark.sql.shuffle.partitions": "4"})
+print("COUNT", *(getattr(jobs, name)(spark, sys.argv[2]).count() for name in sys.argv[3:]))
+"""
+
+
+def test_second_process_goes_on_where_the_first_stopped(data_dir, scratch):
+    names = ["stream_daily_revenue", "invoice_line_stream_dedup", "invoice_line_dedup", "invoice_version_merge"]
+    runs = [subprocess.run([sys.executable, "-c", RESTARTED, scratch, f"{data_dir}/sf0.001", *names], capture_output=True, text=True,
+                           env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)}).stdout for _ in range(2)]
+    counts = [out.partition("COUNT")[2].split() for out in runs]
+    assert len(counts[0]) == len(names) and counts[0] == counts[1]
+    assert len(glob.glob(f"{scratch}/encore/*/stream-daily-revenue/run-*")) == 1
+    assert len(glob.glob(f"{scratch}/encore/*/stream-daily-revenue/run-1/checkpoint/commits/[0-9]*")) == 1
