@@ -24,8 +24,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.shared import settled
-from encore.session import shared_dir
+from encore.session import settled, shared_dir
 
 #: A shorter payload is always written out, as a reference would hardly save space.
 MIN_REVISIT_BYTES = 1000

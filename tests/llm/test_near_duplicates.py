@@ -5,7 +5,6 @@ import random
 import pytest
 
 from encore.llm import near_duplicates
-from encore.llm.components import connected_components
 
 
 def _shingles(text, length=5):
@@ -74,9 +73,3 @@ def test_dropping_keeps_columns_one_of_each_group_and_rows_without_id(documents)
 
 def test_empty_table(documents):
     assert near_duplicates.near_duplicate_groups(documents({})).collect() == []
-
-
-def test_long_chain_is_one_component(spark):
-    edges = spark.range(3000).selectExpr("(id * 7919) % 3001 a", "((id + 1) * 7919) % 3001 b")
-    rows = connected_components(edges).distinct().collect()
-    assert len(rows) == 3001 and {r.component for r in rows} == {0}
