@@ -35,6 +35,8 @@ BANDS = 30
 ROWS = 5
 #: Shingles of one block of a bucket; a longer text makes a block by itself.
 BLOCK_SHINGLES = 500_000
+#: A list of at most so many ids (16 MB) is broadcast, so that texts needn't be shuffled to meet it.
+BROADCAST_IDS = 1_000_000
 
 _random = np.random.default_rng(20_240_229)
 _FACTORS = (_random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)).astype(np.uint32)[:, None]
@@ -138,6 +140,12 @@ def _linker(threshold: Fraction):
     return link
 
 
+def _listed(ids: DataFrame) -> DataFrame:
+    """Distinct ids, ready to join with texts."""
+    ids = settled(ids.distinct())
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def _blocks_of(total: str) -> F.Column:
     return F.ceil(F.col(total) / BLOCK_SHINGLES)
 
@@ -168,7 +176,7 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8, shingle_
     members = settled(members.join(shared.select("bucket", "total"), "bucket")
                       .withColumn("blocks", _blocks_of("total"))
                       .withColumn("block", F.pmod(F.xxhash64("head", "bucket"), "blocks")))
-    candidates = members.select("head").distinct()
+    candidates = _listed(members.select("head"))
     sets = _sets(documents.join(candidates, F.col("doc_id") == F.col("head"), "left_semi"), shingle_words)
     sets = settled(sets.dropDuplicates(["head"]))
     link = _linker(Fraction(str(threshold)))
@@ -209,11 +217,12 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, shingle_w
     Columns are those of ``documents``.  Rows that repeat an id count as one
     document; rows without an id stay.
     """
-    groups = near_duplicate_groups(documents, threshold, shingle_words, id_col, text_col)
-    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("__dropped")).distinct()
-    named = F.col(f"`{id_col}`")
-    left = documents.join(dropped, named == F.col("__dropped"), "left_anti")
-    return left.where(named.isNotNull()).dropDuplicates([id_col]).union(left.where(named.isNull()))
+    groups = settled(near_duplicate_groups(documents, threshold, shingle_words, id_col, text_col).select("doc_id", "kept"))
+    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("__id"))
+    repeated = groups.where("kept and doc_id is not null").groupBy(F.col("doc_id").alias("__id")).count().where("count > 1").select("__id")
+    same = F.col(f"`{id_col}`") == F.col("__id")
+    single = documents.join(_listed(dropped.union(repeated)), same, "left_anti")
+    return single.union(documents.join(_listed(repeated), same, "left_semi").dropDuplicates([id_col]))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
