@@ -17,8 +17,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from encore.session import settled
+from encore.sources.ranges import merge_ranges, read_ranges
 from encore.sources.snapshots import latest_version, version_numbers, version_path, write_version
 from encore.sources.store import SCHEMAS, TABLES, Store, read_table
 
@@ -42,18 +43,14 @@ def latest_invoice_versions(invoice: DataFrame) -> DataFrame:
 
 
 def merge_invoice_versions(raw: DataFrame, base: str) -> DataFrame:
-    """Upsert ``raw`` invoice rows into the versioned curated table at ``base``.
+    """Upsert ``raw`` invoice rows into the curated table at ``base``.
 
     The newest ``updated_at`` per invoice id wins whichever arrives first, so
-    merging the same rows again, or any subset of them, changes nothing.
-    Returns the new version read back.
+    merging the same rows again, or any subset of them, changes nothing.  Only
+    the id ranges that ``raw`` touches are rewritten.  Returns the whole table.
     """
-    spark = raw.sparkSession
-    current = latest_version(spark, base)
-    rows = raw.select(*SCHEMAS["invoice"].fieldNames())
-    if current is not None:
-        rows = rows.unionByName(spark.read.schema(SCHEMAS["invoice"]).parquet(current))
-    return write_version(latest_invoice_versions(rows), base)
+    merge_ranges(raw.select(*SCHEMAS["invoice"].fieldNames()), base, "invoice_id", latest_invoice_versions)
+    return read_ranges(raw.sparkSession, base, SCHEMAS["invoice"])
 
 
 def load_invoice_lines(batch: DataFrame, base: str) -> DataFrame:
@@ -89,26 +86,18 @@ LOAD_CHECKS: tuple[tuple[str, str, str, str], ...] = (
 LOAD_ORDER: tuple[str, ...] = ("genre", "artist", "employee", "shopper", "album", "track", "invoice", "invoice_line")
 
 
-def _curate(spark: SparkSession, name: str, raw: DataFrame, written: dict[str, DataFrame],
-            out_dir: str) -> tuple[DataFrame, DataFrame]:
-    kept = raw.distinct()
+def _checked(name: str, raw: DataFrame, written: dict[str, DataFrame]) -> DataFrame:
+    """The de-duplicated rows of one table with ``reason``: the first check that a row fails, or NULL."""
+    rows = raw.distinct()
     if name == "invoice":
-        kept = latest_invoice_versions(kept)
-    rejected = []
-    for child, column, parent, key in LOAD_CHECKS:
-        if child != name:
-            continue
-        parents = written[parent].select(F.col(key).alias("__ref")).distinct()
-        ref = F.col(column)
-        found = kept.join(parents, ref == F.col("__ref"), "left_semi")
-        missing = (kept.where(ref.isNotNull()).join(parents, ref == F.col("__ref"), "left_anti")
-                   .withColumn("reason", F.lit(f"{column} not in {parent}")))
-        kept = found.unionByName(kept.where(ref.isNull()))
-        rejected.append(missing)
-    with_reason = T.StructType(SCHEMAS[name].fields + [T.StructField("reason", T.StringType())])
-    empty = spark.createDataFrame([], with_reason)
-    quarantined = reduce(DataFrame.unionByName, rejected, empty).withColumn("table_name", F.lit(name))
-    return kept, quarantined
+        rows = latest_invoice_versions(rows)
+    reason = F.lit(None).cast("string")
+    for i, (_, column, parent, key) in enumerate(c for c in LOAD_CHECKS if c[0] == name):
+        parents = written[parent].select(F.col(key).alias(f"__ref{i}")).where(F.col(key).isNotNull()).distinct()
+        rows = rows.join(parents, F.col(column) == F.col(f"__ref{i}"), "left")
+        broken = F.col(column).isNotNull() & F.col(f"__ref{i}").isNull()
+        reason = F.coalesce(reason, F.when(broken, F.lit(f"{column} not in {parent}")))
+    return rows.select(*SCHEMAS[name].fieldNames(), reason.alias("reason"))
 
 
 def load_raw_store(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
@@ -124,9 +113,10 @@ def load_raw_store(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     for name in LOAD_ORDER:
         table_base, quarantine_base = f"{out_dir}/tables/{name}", f"{out_dir}/quarantine/{name}"
         if latest_version(spark, table_base) is None:
-            kept, quarantined = _curate(spark, name, read_table(spark, root, name), written, out_dir)
-            write_version(quarantined, quarantine_base)
-            write_version(kept, table_base)
+            checked = settled(_checked(name, read_table(spark, root, name), written))
+            rejected = checked.where(F.col("reason").isNotNull())
+            write_version(rejected.withColumn("table_name", F.lit(name)), quarantine_base)
+            write_version(checked.where(F.col("reason").isNull()).drop("reason"), table_base)
         written[name] = spark.read.schema(SCHEMAS[name]).parquet(latest_version(spark, table_base))
     rows = []
     for name in TABLES:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.plans import curation
+from encore.sources.ranges import current_folders, merge_ranges, read_ranges
 from encore.sources.snapshots import run_folder
 from encore.sources.store import SCHEMAS, load_store, read_table
 from encore.streaming import invoices as streams
@@ -86,6 +87,25 @@ def test_invoice_merge_is_idempotent_for_repeats_and_subsets(spark, data_dir, sc
     assert first == again == subset
 
 
+def test_merge_leaves_untouched_ranges_alone(spark, scratch):
+    def newest(rows):
+        return rows.groupBy("id").agg(F.max("version").alias("version"))
+
+    def merge(rows, number):
+        return merge_ranges(spark.createDataFrame(rows, "id long, version int"), scratch, "id", newest, number, size=10)
+
+    merge([(1, 1), (2, 1), (15, 1), (None, 1)], 1)
+    first = current_folders(spark, scratch)
+    for _ in range(2):  # the second time repeats a merge that was cut off
+        before, after = merge([(2, 2), (3, 1), (25, 1)], 2)
+        assert sorted(before.collect()) == [(1, 1), (2, 1)]
+        assert sorted(after.collect()) == [(1, 1), (2, 2), (3, 1), (25, 1)]
+    second = current_folders(spark, scratch)
+    assert sorted(first) == [-1, 0, 1] and sorted(second) == [-1, 0, 1, 2]
+    assert [r for r in first if second[r] != first[r]] == [0]
+    assert read_ranges(spark, scratch, after.schema).count() == 6
+
+
 def test_line_load_adds_nothing_the_second_time(spark, data_dir, scratch):
     raw = read_table(spark, f"{data_dir}/sf0.001", "invoice_line")
     n1 = curation.load_invoice_lines(raw, f"{scratch}/lines").count()
