@@ -206,8 +206,11 @@ def identify(documents: DataFrame, model: tuple[list[str], np.ndarray], text_col
 def keep_identified(documents: DataFrame, model: tuple[list[str], np.ndarray], min_share: float = 0.5,
                     text_col: str = "text") -> DataFrame:
     """The documents of which one language makes up at least ``min_share``; texts without letters go."""
-    found = identify(documents.withColumn("__text", F.col(f"`{text_col}`")), model, "__text")
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_share)).select(*(f"`{c}`" for c in documents.columns))
+    # Columns that share a name with the predictions keep their own values.
+    own = {c: f"__{c}" if c in ("lang_pred", "score", "lang_shares") else c for c in documents.columns}
+    found = identify(documents.withColumnsRenamed(own), model, own[text_col])
+    found = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_share))
+    return found.select(*(F.col(f"`{now}`").alias(c) for c, now in own.items()))
 
 
 def held_out_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -28,7 +28,7 @@ from encore.llm.wordhash import mix, span_hashes
 MODEL_FILE = "piece_bpe_32k.model"
 #: Longer words are cut every so many characters, which bounds the lattice.
 WORD_CHARS = 32
-SLICE_CHARS = 1 << 18
+SLICE_CHARS = 1 << 17
 
 _BLANK = 0x2581
 _LITERAL_BLANK_SIGN = 0x110000

@@ -17,7 +17,7 @@ import pyarrow as pa
 
 #: Texts are hashed in slices of about this many bytes, so memory stays bounded
 #: by the slice or by the longest single text.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32

@@ -38,6 +38,8 @@ def test_texts_without_letters_and_clashing_names(spark, model):
     assert {i: found[i] for i in (1, 2, 3)} == {i: ("und", 0.0) for i in (1, 2, 3)}
     assert found[4][0] == "en"
     kept = languages.keep_identified(rows, model)
+    clashing = languages.keep_identified(rows.withColumn("score", F.lit("own")), model)
+    assert {r.score for r in clashing.collect()} == {"own"}
     assert kept.columns == rows.columns and [r.doc_id for r in kept.collect()] == [4]
 
 
