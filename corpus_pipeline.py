@@ -38,9 +38,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Add each text's pieces, and check that they decode to the same text (``lossless``)."""
-    model = pieces.default_model()
-    decoded = pieces.decode(pieces.encode(docs, model), model)
-    return decoded.withColumn("lossless", F.col("text").eqNullSafe(F.col("decoded"))).drop("decoded")
+    return pieces.encode(docs, pieces.default_model(), check=True)
 
 
 STAGES = [

@@ -86,6 +86,14 @@ def _spans(hit: np.ndarray) -> list[int]:
     return edges.tolist()
 
 
+def _without(text: str, spans: list[int]) -> str:
+    """``text`` without the words of ``spans`` and what stands between them."""
+    raw = text.encode()
+    (_, _, w), = words(pa.array([text]), ALPHANUMERIC)
+    edges = [0, *(x for a, b in zip(spans[::2], spans[1::2]) for x in (w.start[a], w.end[b - 1])), len(raw)]
+    return b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
+
+
 def _scanner(shared, text: str, keep: list[str]) -> Callable:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
@@ -113,8 +121,12 @@ def _scanner(shared, text: str, keep: list[str]) -> Callable:
     return scan
 
 
-def _scanned(documents: DataFrame, benchmark: DataFrame, window: int, text: str, keep: list[str]) -> DataFrame:
-    """``keep`` of ``documents`` with ``__words``, hit word ranges ``__spans`` and ``__items``."""
+def _scanned(documents: DataFrame, benchmark: DataFrame, window: int, text: str, keep: list[str],
+             finish: Callable | None = None) -> DataFrame:
+    """``keep`` of ``documents`` with ``__words``, hit word ranges ``__spans`` and ``__items``.
+
+    ``finish`` turns these batches into batches of ``keep`` alone, in the same Python process.
+    """
     spark = documents.sparkSession
     windows = settled(_windows(benchmark, window))
     passes = max(1, -(-windows.count() // PASS_WINDOWS))
@@ -125,7 +137,10 @@ def _scanned(documents: DataFrame, benchmark: DataFrame, window: int, text: str,
         columns = keep if i == passes - 1 else documents.columns
         schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema if f.name in columns), added])
         columns = [c for c in documents.columns if c in columns]
-        frame = frame.mapInArrow(_scanner(spark.sparkContext.broadcast(_lookup(rows)), text, columns), schema)
+        scan = _scanner(spark.sparkContext.broadcast(_lookup(rows)), text, columns)
+        if finish and i == passes - 1:
+            return frame.mapInArrow(lambda batches: finish(scan(batches)), documents.select(*(f"`{c}`" for c in columns)).schema)
+        frame = frame.mapInArrow(scan, schema)
         if passes > 1:
             frame = settled(frame)
     return frame
@@ -159,23 +174,21 @@ def remove_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window
     """
     items = benchmark.select(F.col(f"`{item_col}`").cast("string").alias("item"), F.col(f"`{item_text_col}`").alias("text"))
     names = documents.columns
-    found = _scanned(documents, items, window, text_col, names)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(text_col).to_pylist()
+            texts, sizes = batch.column(text_col), batch.column("__words").to_pylist()
+            stays, changed = np.ones(len(texts), dtype=bool), {}
             for i, spans in enumerate(batch.column("__spans").to_pylist()):
                 if spans:
-                    raw = texts[i].encode()
-                    (_, _, w), = words(pa.array([texts[i]]), ALPHANUMERIC)
-                    edges = [0, *(x for a, b in zip(spans[::2], spans[1::2]) for x in (w.start[a], w.end[b - 1])), len(raw)]
-                    texts[i] = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
-            columns = [pa.array(texts, pa.string()) if c == text_col else batch.column(c) for c in names]
-            yield pa.RecordBatch.from_arrays(columns, names=names)
-
-    hits = F.aggregate("__spans", F.lit(0), lambda total, edge: edge - total)
-    return (found.where((F.size("__spans") == 0) | (hits < drop_share * F.col("__words")))
-            .mapInArrow(cut, documents.schema))
+                    stays[i] = sum(spans[1::2]) - sum(spans[::2]) < drop_share * sizes[i]
+                    changed[i] = _without(texts[i].as_py(), spans)
+            if changed:
+                texts = pa.array([changed.get(i, text) for i, text in enumerate(texts.to_pylist())], pa.string())
+            columns = [texts if c == text_col else batch.column(c) for c in names]
+            yield pa.RecordBatch.from_arrays(columns, names=names).filter(pa.array(stays))
+
+    return _scanned(documents, items, window, text_col, names, cut)
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:

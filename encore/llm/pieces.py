@@ -14,7 +14,7 @@ distinct word of a slice of texts, for all words at a time.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -170,18 +170,7 @@ def _sample(p: Pieces, texts: list[str], keys: np.ndarray) -> tuple[np.ndarray,
     return flat.astype(np.int32), begin[np.searchsorted(first, bounds)]
 
 
-def encode(documents: DataFrame, model_file: str, smoothing: float = 0.5, seed: int = 0,
-           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``documents`` with ``pieces``, a sampled segmentation of each whole text.
-
-    The same id, seed and text always give the same pieces.  An empty text has
-    no pieces; a null text has null.  Characters without a piece become byte
-    pieces.  A column named ``pieces`` is replaced.
-    """
-    documents = documents.drop("pieces")
-    names = documents.columns
-    shared = documents.sparkSession.sparkContext.broadcast(load_pieces(model_file, smoothing))
-
+def _encoder(shared, names: list[str], text_col: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(text_col).to_pylist()
@@ -202,9 +191,40 @@ def encode(documents: DataFrame, model_file: str, smoothing: float = 0.5, seed:
             pieces = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(parts)))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pieces], names=[*names, "pieces"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
+    return run
+
+
+def _decoded(text: list[bytes], pieces: pa.Array) -> Iterator[str | None]:
+    for row in pieces:
+        yield None if row.values is None else b"".join(map(text.__getitem__, row.values.to_numpy().tolist()))[1:].decode()
+
+
+def _fields(documents: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
+
+
+def encode(documents: DataFrame, model_file: str, smoothing: float = 0.5, seed: int = 0,
+           id_col: str = "doc_id", text_col: str = "text", check: bool = False) -> DataFrame:
+    """``documents`` with ``pieces``, a sampled segmentation of each whole text.
+
+    The same id, seed and text always give the same pieces.  An empty text has
+    no pieces; a null text has null.  Characters without a piece become byte
+    pieces.  With ``check``, the pieces are decoded at once, and ``lossless``
+    tells whether that gave the same text.  Columns of these names are replaced.
+    """
+    added = ["pieces", "lossless"] if check else ["pieces"]
+    documents = documents.drop(*added)
+    shared = documents.sparkSession.sparkContext.broadcast(load_pieces(model_file, smoothing))
+    run = _encoder(shared, documents.columns, text_col)
+
+    def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in run(batches):
+            same = [text.as_py() == back for text, back in zip(batch.column(text_col), _decoded(shared.value.text, batch.column("pieces")))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(same, pa.bool_())], names=[*batch.schema.names, "lossless"])
+
     keyed = documents.withColumn("__key", F.xxhash64(F.col(f"`{id_col}`"), F.lit(seed)))
-    return keyed.mapInArrow(run, f"{schema}, pieces array<int>")
+    schema = f"{_fields(documents)}, pieces array<int>"
+    return keyed.mapInArrow(checked, f"{schema}, lossless boolean") if check else keyed.mapInArrow(run, schema)
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -214,17 +234,11 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(load_pieces(model_file).text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text = shared.value
         for batch in batches:
-            column = batch.column("pieces")
-            found = []
-            for i in range(len(column)):
-                row = column[i].values
-                found.append(None if row is None else b"".join(map(text.__getitem__, row.to_numpy().tolist()))[1:].decode())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], names=[*names, "decoded"])
+            found = pa.array(_decoded(shared.value, batch.column("pieces")), pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], names=[*names, "decoded"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(run, f"{schema}, decoded string")
+    return encoded.mapInArrow(run, f"{_fields(encoded)}, decoded string")
 
 
 def default_model() -> str:
@@ -235,7 +249,5 @@ def default_model() -> str:
 def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Encode and decode every document: number and hash of its pieces, and whether the text came back unchanged."""
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    model = default_model()
-    found = decode(encode(documents, model), model)
-    return found.select("doc_id", F.coalesce(F.size("pieces"), F.lit(0)).alias("n_pieces"), F.xxhash64("pieces").alias("pieces_hash"),
-                        F.col("text").eqNullSafe(F.col("decoded")).alias("lossless"))
+    found = encode(documents, default_model(), check=True)
+    return found.select("doc_id", F.coalesce(F.size("pieces"), F.lit(0)).alias("n_pieces"), F.xxhash64("pieces").alias("pieces_hash"), "lossless")

@@ -54,7 +54,9 @@ def test_overlap_equals_brute_force(spark, documents, made_up, monkeypatch, per_
     assert {r.doc_id: (r.n_words, r.n_hit, r["items"], r.contaminated) for r in rows} == _brute_force(texts, items)
 
 
-def test_removal_cuts_passages_and_leaves_the_rest(spark, documents, made_up):
+@pytest.mark.parametrize("per_pass", [200_000, 60])
+def test_removal_cuts_passages_and_leaves_the_rest(spark, documents, made_up, monkeypatch, per_pass):
+    monkeypatch.setattr(decontamination, "PASS_WINDOWS", per_pass)
     texts, items = made_up
     items = [x for x in items if x[0] != 30]
     frame = documents(texts | {40: items[5][1]})

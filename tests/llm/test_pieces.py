@@ -27,6 +27,12 @@ def test_decoding_is_lossless(documents, model):
             assert library.decode(r.pieces) == r.text
 
 
+def test_checked_pieces_are_the_same_pieces(documents, model):
+    rows = pieces.encode(documents(TEXTS), model, check=True).collect()
+    assert all(r.lossless for r in rows)
+    assert {r.doc_id: r.pieces for r in rows} == {r.doc_id: r.pieces for r in pieces.encode(documents(TEXTS), model).collect()}
+
+
 def test_same_key_gives_same_pieces_however_rows_are_dealt(documents, model):
     texts = {i: f"some sampled words of document {i} " * 5 for i in range(60)}
     one = {r.doc_id: r.pieces for r in pieces.encode(documents(texts).repartition(1), model).collect()}
