@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.session import settled
-from encore.llm.wordhash import ALPHANUMERIC, Words, runs, words
+from encore.llm.wordhash import ALPHANUMERIC, Words, runs, small_batches, words
 
 WINDOW = 10
 #: Windows broadcast at once, about 50 MB.
@@ -97,7 +97,7 @@ def _without(text: str, spans: list[int]) -> str:
 def _scanner(shared, text: str, keep: list[str]) -> Callable:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
-        for batch in batches:
+        for batch in small_batches(batches, text):
             counts, spans, items = [], [], []
             earlier = batch.column("__spans").to_pylist()
             known = batch.column("__items").to_pylist()

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.llm.wordhash import LOWER, utf8
+from encore.llm.wordhash import LOWER, SLICE_BYTES, slices, small_batches, utf8
 
 #: Hashed trigrams per language in the model.
 BUCKETS = 1 << 16
@@ -28,7 +28,6 @@ MAX_LANGUAGES = 200
 UNDETERMINED = "und"
 ROUNDS = 12
 _SMOOTHING = 0.05
-_SLICE = 1 << 19
 
 _LETTERS = np.zeros(256, dtype=bool)
 _LETTERS[ord("a") : ord("z") + 1] = True
@@ -57,12 +56,8 @@ def _trigrams(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     data, bounds = utf8(texts)
-    row = 0
-    while row < len(texts):
-        to = max(row + 1, int(np.searchsorted(bounds, bounds[row] + _SLICE, side="right")) - 1)
-        to = min(to, len(texts))
+    for row, to in slices(bounds, SLICE_BYTES):
         yield row, to, data[bounds[row] : bounds[to]], bounds[row : to + 1] - bounds[row]
-        row = to
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -176,7 +171,7 @@ def identify(documents: DataFrame, model: tuple[list[str], np.ndarray], text_col
     shared = documents.sparkSession.sparkContext.broadcast(weights)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, text_col):
             texts = batch.column(text_col)
             shares = np.zeros((len(texts), max(1, len(languages))))
             for row, to, raw, bounds in _slices(texts):

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.components import connected_components
 from encore.session import settled
-from encore.llm.wordhash import mix, shingles, words
+from encore.llm.wordhash import mix, shingles, small_batches, words
 
 SHINGLE_WORDS = 5
 BANDS = 30
@@ -90,7 +90,7 @@ def _sets(documents: DataFrame, length: int) -> DataFrame:
     """Per document: its full shingle set, and one byte of each minimum to compare first."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             ids, marks, sets = [], [], []
             for key, found in _texts_to_sets(batch.column(0), batch.column(1), length):
                 ids.append(key)

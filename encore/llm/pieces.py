@@ -23,7 +23,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.wordhash import mix, span_hashes
+from encore.llm.wordhash import mix, small_batches, span_hashes
 
 MODEL_FILE = "piece_bpe_32k.model"
 #: Longer words are cut every so many characters, which bounds the lattice.
@@ -172,11 +172,11 @@ def _sample(p: Pieces, texts: list[str], keys: np.ndarray) -> tuple[np.ndarray,
 
 def _encoder(shared, names: list[str], text_col: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, text_col):
             texts = batch.column(text_col).to_pylist()
             keys = batch.column("__key").to_numpy().view(np.uint64)
             full = [i for i, t in enumerate(texts) if t]
-            counts, parts = np.zeros(len(texts), dtype=np.int64), [np.empty(0, dtype=np.int32)]
+            counts, found = np.zeros(len(texts), dtype=np.int64), [np.empty(0, dtype=np.int32)]
             while full:
                 n, size = 0, 0
                 while n < len(full) and (not n or size + len(texts[full[n]]) <= SLICE_CHARS):
@@ -185,10 +185,10 @@ def _encoder(shared, names: list[str], text_col: str) -> Callable:
                 now, full = full[:n], full[n:]
                 ids, begin = _sample(shared.value, [texts[i] for i in now], keys[now])
                 counts[now] = np.diff(begin)
-                parts.append(ids)
+                found.append(ids)
             ends = pa.array(np.concatenate(([0], np.cumsum(counts))).astype(np.int32),
                             mask=np.array([t is None for t in [*texts, ""]]))
-            pieces = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(parts)))
+            pieces = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found)))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pieces], names=[*names, "pieces"])
 
     return run

@@ -18,6 +18,8 @@ import pyarrow as pa
 #: Texts are hashed in slices of about this many bytes, so memory stays bounded
 #: by the slice or by the longest single text.
 SLICE_BYTES = 1 << 19
+#: Tasks take rows in parts with about this many bytes of text, so what they make of them stays small too.
+PART_BYTES = 1 << 21
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
@@ -80,23 +82,36 @@ def span_hashes(codes: np.ndarray, start: np.ndarray) -> np.ndarray:
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes of all texts and their offsets; a null counts as an empty text."""
+    if not len(column):
+        return np.empty(0, dtype=np.uint8), np.zeros(1, dtype=np.int64)
     column = column.cast(pa.large_string()).fill_null("")
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, dtype=np.int64)[column.offset : column.offset + len(column) + 1]
     return np.frombuffer(data or b"", dtype=np.uint8), bounds
 
 
+def slices(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """``(from_row, to_row)`` of consecutive texts that together have at most ``size`` bytes, or of one longer text."""
+    row, rows = 0, len(bounds) - 1
+    while row < rows:
+        to = int(np.searchsorted(bounds, bounds[row] + size, side="right")) - 1
+        to = min(max(to, row + 1), rows)
+        yield row, to
+        row = to
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], text: int | str) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in parts of bounded size, measured by the column ``text``."""
+    for batch in batches:
+        for row, to in slices(utf8(batch.column(text))[1], PART_BYTES):
+            yield batch.slice(row, to - row)
+
+
 def words(column: pa.Array, word_bytes: np.ndarray = SPACED) -> Iterator[tuple[int, int, Words]]:
     """Yield ``(from_row, to_row, Words)`` for consecutive slices of a column of texts."""
-    if not len(column):
-        return
     data, bounds = utf8(column)
-    row = 0
-    while row < len(column):
-        to = int(np.searchsorted(bounds, bounds[row] + SLICE_BYTES, side="right")) - 1
-        to = min(max(to, row + 1), len(column))
+    for row, to in slices(bounds, SLICE_BYTES):
         yield row, to, _split(data[bounds[row] : bounds[to]], bounds[row : to + 1] - bounds[row], word_bytes)
-        row = to
 
 
 def _split(raw: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray) -> Words:
