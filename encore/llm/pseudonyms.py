@@ -21,6 +21,18 @@ ROUNDS = 8
 KEY_SETTING = "spark.encore.pseudonymKey"
 
 _ALONE, _ENDS = r"(?<![0-9A-Za-z])", r"(?![0-9A-Za-z])"
+#: How card numbers are written: in one run, or in groups with one kind of sign (``~``) between them.
+_CARD_GROUPS = ["[0-9]{4}~[0-9]{4}~[0-9]{4}~[0-9]{4}(?:~[0-9]{1,3})?", "[0-9]{4}~[0-9]{4}~[0-9]{4}~[0-9]{1,3}",
+                "[0-9]{4}~[0-9]{6}~[0-9]{4,5}", "[0-9]{6}~[0-9]{13}", "[0-9]{8}~[0-9]{8}"]
+_CARD = "|".join(["[0-9]{13,19}", *(groups.replace("~", sign) for groups in _CARD_GROUPS for sign in " -")])
+#: Stands in ``PATTERNS`` for the valid card numbers of the text at hand.
+_CARDS = "<cards>"
+_NO_CARD = "(?!)"
+
+_DAY, _MONTH, _YEAR, _BYTE = "(?:0[1-9]|[12][0-9]|3[01])", "(?:0[1-9]|1[0-2])", "(?:19|20)[0-9]{2}", "(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+#: A phone number ends before these.
+_NEXT_VALUE = (rf"(?:(?<![0-9.]){_BYTE}(?:\.{_BYTE}){{3}}(?!\.?[0-9])|{_ALONE}(?:{_YEAR}-{_MONTH}-{_DAY}|{_DAY}\.{_MONTH}\.{_YEAR}"
+               rf"|{_DAY}/{_DAY}/{_YEAR}|[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}|(?:{_CARDS})){_ENDS})")
 #: What may be personal, most specific first.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9._%+\-]++@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+",
@@ -28,9 +40,10 @@ PATTERNS = {
     "address": rf"(?<![0-9A-Za-z.])[0-9]{{1,3}}(?:\.[0-9]{{1,3}}){{3}}(?![0-9A-Za-z]|\.[0-9])",
     "date": rf"{_ALONE}(?:[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{2}}\.[0-9]{{2}}\.[0-9]{{4}}|[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}){_ENDS}",
     "social": rf"{_ALONE}[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_ENDS}",
-    "phone": (r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[ .\-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .\-]?[0-9]{2,4}){2,4}"
-              r"|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{4})(?![0-9A-Za-z])"),
-    "card": rf"{_ALONE}[0-9](?:[ \-]?[0-9]){{12,18}}{_ENDS}",
+    "phone": (rf"(?<![0-9A-Za-z+])(?:\+1[ .\-]?(?:\([0-9]{{3}}\)|[0-9]{{3}})[ .\-]?[0-9]{{3}}[ .\-]?[0-9]{{4}}"
+              rf"|\+[0-9]{{1,3}}(?![ .\-]?(?:{_CARDS}){_ENDS})[ .\-]?(?:\([0-9]{{1,4}}\)|[0-9]{{1,4}})(?:(?![ .\-]?{_NEXT_VALUE})[ .\-]?[0-9]{{2,4}}){{2,4}}"
+              rf"|\([0-9]{{3}}\) ?[0-9]{{3}}-[0-9]{{4}}|[0-9]{{3}}-[0-9]{{3}}-[0-9]{{4}}){_ENDS}"),
+    "card": rf"{_ALONE}(?:{_CARDS}){_ENDS}",
 }
 DATE_FORMATS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "dd/MM/yyyy"}
 #: Dates are permuted within spans of 271 x 270 days, of which one covers 1900 to 2099.
@@ -91,11 +104,24 @@ def luhn_digit(digits: Column) -> Column:
     return F.pmod(-total, F.lit(10)).cast("string")
 
 
+def _is_card(digits: Column) -> Column:
+    return luhn_digit(digits.substr(F.lit(1), F.length(digits) - 1)) == F.right(digits, F.lit(1))
+
+
+def _valid_cards(text: Column) -> Column:
+    """A pattern of the card numbers in ``text`` that pass their check, wherever among other numbers they begin."""
+    found = F.regexp_extract_all(text, F.lit(f"{_ALONE}(?=({_CARD}){_ENDS})"), F.lit(1))
+    # Up to three digits after 16 are mostly a security code, not part of the number.
+    shorter = F.transform(found, lambda c: F.regexp_replace(c, r"^((?:[0-9]{4}[ \-]){3}[0-9]{4})[ \-][0-9]{1,3}$", "$1"))
+    valid = F.filter(F.array_distinct(F.concat(shorter, found)), lambda c: _is_card(_digits(c)))
+    return _bound(valid, lambda v: F.when(F.size(v) > 0, F.array_join(v, "|")).otherwise(_NO_CARD))
+
+
 def _card(found: Column, key: str) -> Column:
     def swap(d: Column) -> Column:
         body = d.substr(F.lit(1), F.length(d) - 1)
         other = _bound(permuted_digits(body, key, "card"), lambda b: F.concat(b, luhn_digit(b)))
-        return F.when(luhn_digit(body) == F.right(d, F.lit(1)), _refilled(found, other))
+        return F.when(_is_card(d), _refilled(found, other))
 
     return _bound(_digits(found), swap)
 
@@ -154,6 +180,7 @@ def pseudonym(found: Column, key: str) -> Column:
               "social": social, "phone": _phone(found, key), "card": _card(found, key)}
     result = F.lit(None).cast("string")
     for kind, pattern in reversed(PATTERNS.items()):
+        pattern = pattern.replace(_CARDS, _CARD if kind == "card" else _NO_CARD)
         result = F.when(F.regexp_like(found, F.lit(f"^(?:{pattern})$")), makers[kind]).otherwise(result)
     return F.coalesce(result, found)
 
@@ -163,18 +190,19 @@ def pseudonymised(text: Column, key: str) -> Column:
 
     A null text gives a null text and 0.
     """
-    every = "|".join(PATTERNS.values())
+    def replace_all(every: Column) -> Column:
+        def replace(found: Column) -> Column:
+            def join(new: Column) -> Column:
+                joined = F.array_join(F.zip_with(F.split(text, every, -1), new, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))), "")
+                changed = F.filter(F.zip_with(found, new, lambda a, b: a != b), lambda x: x)
+                return F.struct(joined.alias("text"), F.size(changed).alias("n_replaced"))
 
-    def replace(found: Column) -> Column:
-        def join(new: Column) -> Column:
-            joined = F.array_join(F.zip_with(F.split(text, every, -1), new, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))), "")
-            changed = F.filter(F.zip_with(found, new, lambda a, b: a != b), lambda x: x)
-            return F.struct(joined.alias("text"), F.size(changed).alias("n_replaced"))
+            return _bound(F.transform(found, lambda m: pseudonym(m, key)), join)
 
-        return _bound(F.transform(found, lambda m: pseudonym(m, key)), join)
+        return _bound(F.regexp_extract_all(text, every, F.lit(0)), replace)
 
     unchanged = F.struct(text.alias("text"), F.lit(0).alias("n_replaced"))
-    matched = _bound(F.regexp_extract_all(text, F.lit(every), F.lit(0)), replace)
+    matched = _bound(F.replace(F.lit("|".join(PATTERNS.values())), F.lit(_CARDS), _valid_cards(text)), replace_all)
     return F.when(F.regexp_like(text, F.lit("[0-9@]")), matched).otherwise(unchanged)
 
 

@@ -48,6 +48,16 @@ def test_what_fails_its_check_stays(replace):
     assert replace(texts) == [(t, 0) for t in texts]
 
 
+def test_numbers_next_to_each_other_are_told_apart(replace):
+    card, phone, address = "4111 1111 1111 1111", "+1 (826) 555-4081", "190.137.223.204"
+    (new_card, _), (new_run, _), (new_phone, _), (new_address, _), (abroad, _) = replace([card, "4111111111111111", phone, address, "+49 30 901820"])
+    texts = {f"{card} 12/27": f"{new_card} 12/27", "4111111111111111 123": f"{new_run} 123", f"{card} 123": f"{new_card} 123",
+             "7 4111111111111111": f"7 {new_run}", f"2027 {card}": f"2027 {new_card}", f"{card} {card}": f"{new_card} {new_card}",
+             f"{phone} {address}": f"{new_phone} {new_address}", f"{phone} {card}": f"{new_phone} {new_card}", f"{phone} 2024": f"{new_phone} 2024",
+             f"+49 30 901820 {address}": f"{abroad} {new_address}", f"+49 30 901820 {card}": f"{abroad} {new_card}"}
+    assert [new for new, _ in replace(list(texts))] == list(texts.values())
+
+
 def test_values_stay_linked_and_distinct(replace):
     days = [(date(1900, 1, 1) + timedelta(days=i)).isoformat() for i in range(0, 73170, 61)]
     (line, n), (again, _) = replace([" ".join(days), " ".join(days)])
