@@ -45,7 +45,8 @@ PATTERNS = {
               rf"|\([0-9]{{3}}\) ?[0-9]{{3}}-[0-9]{{4}}|[0-9]{{3}}-[0-9]{{3}}-[0-9]{{4}}){_ENDS}"),
     "card": rf"{_ALONE}(?:{_CARDS}){_ENDS}",
 }
-DATE_FORMATS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "dd/MM/yyyy"}
+#: Sign and format of dates; of two formats with one sign, the first that gives a valid date holds.
+DATE_FORMATS = [("-", "yyyy-MM-dd"), (".", "dd.MM.yyyy"), ("/", "dd/MM/yyyy"), ("/", "MM/dd/yyyy")]
 #: Dates are permuted within spans of 271 x 270 days, of which one covers 1900 to 2099.
 _EPOCH, _DATE_SIDES = "1900-01-01", (271, 270)
 
@@ -142,20 +143,31 @@ def _address(found: Column, key: str) -> Column:
 
 
 def _moved_day(days: Column, key: str) -> Column:
+    """Another day, one to one, and after the 12th of its month only if the given one is.
+
+    So a date that can only be read month first never looks like the pseudonym of one written day first.
+    """
     high, low = _DATE_SIDES
-    place = F.pmod(days, F.lit(high * low))
-    pair = _permuted(F.floor(place / low), place % low, F.lit(high), F.lit(low), key, "date")
-    return _bound(pair, lambda p: F.date_add(F.lit(_EPOCH).cast("date"), (days - place + p["a"] * low + p["b"]).cast("int")))
+    day = lambda n: F.date_add(F.lit(_EPOCH).cast("date"), n)
+    late = lambda n: F.dayofmonth(day(n)) > 12
+
+    def step(n: Column) -> Column:
+        place = F.pmod(n, F.lit(high * low))
+        pair = _permuted(F.floor(place / low), place % low, F.lit(high), F.lit(low), key, "date")
+        return _bound(pair, lambda p: (n - place + p["a"] * low + p["b"]).cast("int"))
+
+    # Two days in five are early ones, so the walk practically always ends before its last step.
+    walked = F.aggregate(F.sequence(F.lit(1), F.lit(64)), step(days), lambda n, _: F.when(late(n) == late(days), n).otherwise(step(n)))
+    return day(walked)
 
 
 def _date(found: Column, key: str) -> Column:
+    read = [F.when(F.instr(found, sign) > 0, F.try_to_date(found, form)) for sign, form in DATE_FORMATS]
+
     def write(day: Column) -> Column:
-        written = F.lit(None).cast("string")
-        for sign, form in DATE_FORMATS.items():
-            written = F.when(F.instr(found, sign) > 0, F.date_format(day, form)).otherwise(written)
-        return written
+        return F.coalesce(*(F.when(given.isNotNull(), F.date_format(day, form)) for given, (_, form) in zip(read, DATE_FORMATS)))
 
-    days = F.datediff(F.coalesce(*(F.try_to_date(found, form) for form in DATE_FORMATS.values())), F.lit(_EPOCH).cast("date"))
+    days = F.datediff(F.coalesce(*read), F.lit(_EPOCH).cast("date"))
     return _bound(_bound(days, lambda d: _moved_day(d, key)), write)
 
 

@@ -1,7 +1,7 @@
 """Pseudonyms keep formats, checks and links.  All personal data here is made up."""
 
 import re
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +58,16 @@ def test_numbers_next_to_each_other_are_told_apart(replace):
     assert [new for new, _ in replace(list(texts))] == list(texts.values())
 
 
+def test_dates_with_the_month_first(replace):
+    days = [date(1980, 1, 1) + timedelta(days=i) for i in range(366)]
+    late = [d for d in days if d.day > 12]
+    (us, n), (iso, _), (day_first, _) = replace([" ".join(d.strftime(form) for d in ds) for ds, form in
+                                                 ((late, "%m/%d/%Y"), (late, "%Y-%m-%d"), (days, "%d/%m/%Y"))])
+    assert n >= len(late) - 2
+    assert [datetime.strptime(x, "%m/%d/%Y").date().isoformat() for x in us.split(" ")] == iso.split(" ")
+    assert len({*us.split(" "), *day_first.split(" ")}) == len(late) + len(days)
+
+
 def test_values_stay_linked_and_distinct(replace):
     days = [(date(1900, 1, 1) + timedelta(days=i)).isoformat() for i in range(0, 73170, 61)]
     (line, n), (again, _) = replace([" ".join(days), " ".join(days)])
