@@ -1,12 +1,14 @@
 """Format conversations as training windows of a bounded number of tokens.
 
+A window has room for a number of tokens, counted over its formatted text.  The
+conversation's system turn and up to ``history`` tokens of earlier turns are
+repeated in each window; what they leave is the window's share of new turns.
 Prefix sums of the turns' tokens place every turn on its conversation's token
-line, which is cut into cells.  The turns that lie inside one cell make a
-window; a turn that crosses into the next cell makes one by itself.  Turns are
-never cut, so only a turn that is longer than a cell exceeds it.  Each window
-repeats the conversation's system turn and the turns that began within the
-last ``history`` tokens before it.  Repeated turns are context: the loss mask
-covers every assistant text once.
+line, which is cut into cells of that share.  The turns that lie inside one
+cell make a window; a turn that crosses into the next cell makes one by itself,
+and repeats less where it needs the room.  Turns are never cut, so only a turn
+that is longer than the room exceeds it.  Repeated turns are context: the loss
+mask covers every assistant text once.
 
 Prefix sums are taken in two levels, over stretches of turns and over the
 stretches' totals, so a conversation of any length is spread over many tasks.
@@ -15,12 +17,16 @@ stretches' totals, so a conversation of any length is spread over many tasks.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import sentencepiece
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import ArrowUDFType
 
+from encore.llm.pieces import default_model
 from encore.session import settled
 
 ROOM = 1024
@@ -30,6 +36,7 @@ STRETCH = 1000
 
 #: A turn reads ``<turn ROLE>TEXT</turn>`` and a line end.  Inside role and text
 #: the signs of the template are written as an escape sign and a letter.
+END = "</turn>\n"
 ESCAPES = {"\\": "\\b", "<": "\\l", ">": "\\g"}
 
 
@@ -46,9 +53,16 @@ def unescape(text: str) -> str:
     return text
 
 
-def estimated_tokens(text: Column) -> Column:
-    """A count of words and signs, which stands in for a tokenizer's count."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]"))
+def piece_counter(spark: SparkSession, model_file: str) -> Callable[[Column], Column]:
+    """Counts a text's tokens by a SentencePiece model."""
+    shared = spark.sparkContext.broadcast(Path(model_file).read_bytes())
+
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
+        for texts in batches:
+            yield pa.array([len(model.encode(text.as_py())) for text in texts], pa.int64())
+
+    return F.arrow_udf(count, "long", ArrowUDFType.SCALAR_ITER)
 
 
 def _placed(turns: DataFrame) -> DataFrame:
@@ -65,12 +79,12 @@ def _placed(turns: DataFrame) -> DataFrame:
                       F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n"),
                       F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("total")))
     return (turns.join(totals, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("stretch") == F.col("s")))
-            .select("conv_id", "role", "text", "tokens", (F.col("place") + F.col("n")).alias("place"),
+            .select("conv_id", "role", "head", "body", "tokens", (F.col("place") + F.col("n")).alias("place"),
                     (F.col("before") + F.col("total")).alias("before")))
 
 
-def chat_windows(conversations: DataFrame, room: int = ROOM, history: int = HISTORY, tokens=estimated_tokens,
-                 target: str = "assistant", system: str = "system") -> DataFrame:
+def chat_windows(conversations: DataFrame, room: int = ROOM, history: int = HISTORY,
+                 tokens: Callable[[Column], Column] | None = None, target: str = "assistant", system: str = "system") -> DataFrame:
     """Training windows of ``conversations`` (``conv_id``, ``turn``, ``role``, ``text``).
 
     Returns ``conv_id``, ``window`` (ascending along the conversation),
@@ -79,44 +93,57 @@ def chat_windows(conversations: DataFrame, room: int = ROOM, history: int = HIST
     points of each stretch of ``formatted`` to learn from: the texts of
     ``target`` turns that aren't repeated).  Turns of equal number follow in
     order of role and text.  A null role or text counts as empty; rows without
-    ``conv_id`` form one conversation.  ``tokens`` maps a text column to its
-    token count; ``room`` and ``history`` are in those tokens, and ``history``
-    is at most ``room``.
+    ``conv_id`` form one conversation.  ``tokens`` maps a column of formatted
+    turns to their token counts, by default those of the library's SentencePiece
+    model; ``room`` and ``history`` are in those tokens, and ``history`` is at
+    most ``room``.
     """
     if not 0 <= history <= room or not room:
         raise ValueError("history must lie between 0 and room")
     turns = conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                                  F.coalesce("text", F.lit("")).alias("text"))
-    turns = _placed(turns.withColumn("tokens", tokens(F.col("text")).cast("long") + 1))
-    cell, last = F.floor(F.col("before") / room), F.floor((F.col("before") + F.col("tokens") - 1) / room)
-    turns = settled(turns.withColumn("cell", cell)
-                    .withColumn("window", last * 2 + F.when(cell == last, 1).otherwise(0)))
-
-    starts = turns.groupBy("conv_id", "window").agg(F.min("before").alias("start"), F.min("cell").alias("start_cell"))
-    starts = starts.withColumnsRenamed({"conv_id": "c", "window": "w"})
+    tokens = tokens or piece_counter(conversations.sparkSession, default_model())
+    turns = turns.withColumn("head", F.concat(F.lit("<turn "), _escaped(F.col("role")), F.lit(">"))).withColumn("body", _escaped(F.col("text")))
+    turns = settled(turns.withColumn("tokens", F.greatest(tokens(F.concat("head", "body", F.lit(END))).cast("long"), F.lit(1))))
+    turns = _placed(turns)
+    first = (F.col("place") == 0) & (F.col("role") == system)
+    openings = settled(turns.where(first).select(F.col("conv_id").alias("o"), F.col("tokens").alias("opening")))
+    turns = turns.join(openings, F.col("conv_id").eqNullSafe(F.col("o")), "left").withColumn("opening", F.coalesce("opening", F.lit(0))).drop("o")
+    share = F.greatest(F.lit(room - history) - F.col("opening"), F.lit(1))
+    # Cells begin after the system turn, which joins the first one.
+    at = F.col("before") - F.col("opening")
+    cell, last = F.floor(at / share), F.floor((at + F.col("tokens") - 1) / share)
+    turns = settled(turns.withColumn("window", F.when(first, 1).otherwise(last * 2 + F.when(cell == last, 1).otherwise(0))))
+
+    starts = turns.groupBy("conv_id", "window").agg(F.min("before").alias("start"), F.sum("tokens").alias("new"), F.first("opening").alias("s"))
+    # A long turn comes first, then the system turn, then the history.
+    left = F.lit(room) - F.col("new")
+    opened = (F.col("s") > 0) & (F.col("s") <= left)
+    starts = starts.select(F.col("conv_id").alias("c"), F.col("window").alias("w"), "start", opened.alias("opened"),
+                           F.least(F.lit(history), left - F.when(opened, F.col("s")).otherwise(0)).alias("past"))
     same = F.col("conv_id").eqNullSafe(F.col("c"))
-    recent = turns.withColumn("start_cell", F.explode(F.array("cell", F.col("cell") + 1)))
-    recent = (recent.join(starts, same & (recent["start_cell"] == starts["start_cell"]))
-              .where((F.col("start") > F.col("before")) & (F.col("start") - F.col("before") <= history) & (F.col("w") > F.col("window"))))
-    first = turns.where((F.col("place") == 0) & (F.col("role") == system))
-    opening = (first.join(starts, same).where((F.col("w") > F.col("window")) & ~(F.col("start") - F.col("before") <= history)))
-    columns = ["conv_id", "place", "role", "text"]
+    # Turns within ``history`` tokens before a window begin in its start's block or the one before.
+    block = max(history, 1)
+    starts = settled(starts.withColumn("start_block", F.floor(F.col("start") / block)))
+    recent = turns.where(~first).withColumn("block", F.explode(F.array(F.floor(F.col("before") / block), F.floor(F.col("before") / block) + 1)))
+    recent = (recent.join(starts, same & (F.col("block") == F.col("start_block")))
+              .where((F.col("start") > F.col("before")) & (F.col("start") - F.col("before") <= F.col("past")) & (F.col("w") > F.col("window"))))
+    opening = turns.where(first).join(starts, same).where((F.col("w") > F.col("window")) & F.col("opened"))
+    columns = ["conv_id", "place", "role", "head", "body"]
     parts = (turns.select(*columns, "window", F.lit(False).alias("repeated"))
              .union(recent.select(*columns, "w", F.lit(True)))
              .union(opening.select(*columns, "w", F.lit(True))))
 
-    head = F.concat(F.lit("<turn "), _escaped(F.col("role")), F.lit(">"))
-    body = _escaped(F.col("text"))
     turn = F.struct("place", "repeated", ((F.col("role") == target) & ~F.col("repeated")).alias("learn"),
-                    head.alias("head"), body.alias("body"))
+                    "head", "body")
     windows = parts.select("conv_id", "window", turn.alias("turn")).groupBy("conv_id", "window").agg(
         F.array_sort(F.collect_list("turn")).alias("turns"))
     windows = windows.withColumn("formatted", F.array_join(F.transform(
-        "turns", lambda t: F.concat(t["head"], t["body"], F.lit("</turn>\n"))), ""))
+        "turns", lambda t: F.concat(t["head"], t["body"], F.lit(END))), ""))
     sizes = F.aggregate(
         "turns", F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,length:int>>)").alias("loss")),
         lambda s, t: F.struct(
-            (s["at"] + F.length(t["head"]) + F.length(t["body"]) + F.lit(len("</turn>\n"))).alias("at"),
+            (s["at"] + F.length(t["head"]) + F.length(t["body"]) + F.lit(len(END))).alias("at"),
             F.when(t["learn"], F.concat(s["loss"], F.array(F.struct(
                 (s["at"] + F.length(t["head"])).alias("start"), F.length(t["body"]).alias("length"))))).otherwise(s["loss"]).alias("loss")))
     return windows.select("conv_id", "window", F.size(F.filter("turns", lambda t: t["repeated"])).alias("n_repeated"),
@@ -126,7 +153,7 @@ def chat_windows(conversations: DataFrame, room: int = ROOM, history: int = HIST
 def parse_turns(formatted: str) -> list[tuple[str, str]]:
     """The ``(role, text)`` turns that a formatted window holds."""
     turns = []
-    for part in formatted.split("</turn>\n")[:-1]:
+    for part in formatted.split(END)[:-1]:
         role, _, text = part.removeprefix("<turn ").partition(">")
         turns.append((unescape(role), unescape(text)))
     return turns

@@ -3,7 +3,10 @@
 import hashlib
 import random
 
+import sentencepiece
+
 from encore.llm import chat
+from encore.llm.pieces import default_model
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 
@@ -60,6 +63,16 @@ def test_budget_history_and_system_turn(spark):
     assert any(w.n_repeated > 2 for w in windows)
 
 
+def test_whole_windows_fit_the_room_in_real_tokens(spark):
+    model = sentencepiece.SentencePieceProcessor(model_file=default_model())
+    rows = [(1, 0, "system", "Answer politely, please. " * 4), *((1, i, "assistant" if i % 2 else "user", "日本語の文" * (i % 9) + "x=1; " * (i % 7)) for i in range(1, 60))]
+    rows += [(2, 0, "system", "long rules " * 90), (2, 1, "user", "why"), (2, 2, "assistant", "so it is " * 40), (2, 3, "assistant", "日本語" * 60)]
+    windows = chat.chat_windows(spark.createDataFrame(rows, SCHEMA), room=256, history=64).orderBy("conv_id", "window").collect()
+    assert all(len(model.encode(w.formatted)) <= 256 for w in windows)
+    assert all(w.formatted.startswith("<turn system>") for w in windows if w.conv_id == 1)
+    assert sum(w.n_turns - w.n_repeated for w in windows) == len(rows) and any(w.n_repeated > 2 for w in windows)
+
+
 def test_empty_table(spark):
     windows = chat.chat_windows(spark.createDataFrame([], SCHEMA))
     assert chat.conversation_digests(windows).collect() == []
