@@ -17,7 +17,7 @@ from encore.session import shared_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep documents of which one language makes up at least half."""
+    """Keep documents in which a language is found, also several; without any labels to learn from, keep all."""
     return languages.keep_identified(docs, languages.train(docs))
 
 

@@ -22,13 +22,16 @@ from encore.llm.wordhash import LOWER, SLICE_BYTES, slices, small_batches, utf8
 BUCKETS = 1 << 16
 #: Labelled texts per language that the model learns from, chosen by a hash of their id.
 SAMPLE_TEXTS = 2_000
-#: Languages in a model; with the two bounds above it takes at most 50 MB.
-MAX_LANGUAGES = 200
+#: With at most this many languages, a task unfolds the whole model (16 MB) at once instead of the part for each slice.
+UNFOLDED_LANGUAGES = 64
 
 UNDETERMINED = "und"
 ROUNDS = 12
 _SMOOTHING = 0.05
 
+#: A model's entries: what a trigram adds to its language's base, which stands at the bucket ``BUCKETS``.
+_ENTRY = np.dtype([("lang", np.int32), ("bucket", np.int32), ("gain", np.float32)])
+
 _LETTERS = np.zeros(256, dtype=bool)
 _LETTERS[ord("a") : ord("z") + 1] = True
 _LETTERS[0x80:] = True
@@ -54,15 +57,18 @@ def _trigrams(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return code[at], np.searchsorted(at, start), np.searchsorted(start, bounds)
 
 
-def _slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def _slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     data, bounds = utf8(texts)
-    for row, to in slices(bounds, SLICE_BYTES):
+    for row, to in slices(bounds, size):
         yield row, to, data[bounds[row] : bounds[to]], bounds[row : to + 1] - bounds[row]
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
           sample: int = SAMPLE_TEXTS) -> tuple[list[str], np.ndarray]:
-    """Learn ``(languages, log probabilities)`` from texts with a known language.
+    """Learn ``(languages, entries)`` from texts with a known language.
+
+    Only trigrams that a language has take an entry, so the model's size follows
+    the texts it learns from, not the number of languages.
 
     At most ``sample`` whole texts per language count: those whose ids have the
     smallest hashes, so the choice doesn't depend on the order of rows.  Rows
@@ -71,19 +77,21 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     lang, text = F.col(f"`{lang_col}`"), F.col(f"`{text_col}`")
     known = labelled.where(lang.isNotNull() & text.isNotNull())
     known = known.select(lang.alias("lang"), F.xxhash64(F.col(f"`{id_col}`")).alias("draw"), text.alias("text"))
-    limits = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()
-    if len(limits) > MAX_LANGUAGES:
-        raise ValueError(f"{len(limits)} languages; a model holds at most {MAX_LANGUAGES}")
     # Hashes are uniform over 2**64 values: this bound passes a few more than the sample, the window the exact number.
-    ceiling = F.lit(None).cast("double")
-    for r in limits:
-        share = min(1.0, 1.5 * sample / r.n + 20 / r.n)
-        ceiling = F.when(F.col("lang") == r.lang, F.lit(-(2.0**63) + share * 2.0**64)).otherwise(ceiling)
-    near = known.where(F.col("draw") <= ceiling)
+    share = F.least(F.lit(1.0), F.lit(1.5 * sample + 20) / F.count(F.lit(1)))
+    limits = known.groupBy(F.col("lang").alias("limited")).agg((share * 2.0**64 - 2.0**63).alias("ceiling"))
+    near = known.join(limits, (F.col("lang") == F.col("limited")) & (F.col("draw") <= F.col("ceiling")))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     chosen = near.withColumn("place", place).where(F.col("place") <= sample).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counted() -> Iterator[pa.RecordBatch]:
+            for label, counts in totals.items():
+                at = np.flatnonzero(counts)
+                yield pa.RecordBatch.from_arrays([pa.array([label] * len(at), pa.string()), pa.array(at), pa.array(counts[at])],
+                                                 names=["lang", "bucket", "n"])
+            totals.clear()
+
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             labels = batch.column(0).to_pylist()
@@ -92,21 +100,47 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
                     a, b = bounds[i - row], bounds[i - row + 1]
                     if b > a:
                         codes, _, _ = _trigrams(raw[a:b], np.array([0, b - a]))
+                        if labels[i] not in totals and len(totals) == UNFOLDED_LANGUAGES:
+                            yield from counted()
                         totals.setdefault(labels[i], np.zeros(BUCKETS))
                         totals[labels[i]] += np.bincount(codes, minlength=BUCKETS)
-        for label, counts in totals.items():
-            at = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array([label] * len(at)), pa.array(at), pa.array(counts[at])],
-                                             names=["lang", "bucket", "n"])
+        yield from counted()
 
     counted = chosen.mapInArrow(count, "lang string, bucket long, n double")
     table = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(set(table["lang"].to_pylist()))
-    counts = np.full((BUCKETS, max(1, len(languages))), _SMOOTHING)
     place_of = {name: i for i, name in enumerate(languages)}
-    columns = np.array([place_of[x] for x in table["lang"].to_pylist()], dtype=int)
-    counts[table["bucket"].to_numpy().astype(int), columns] += table["n"].to_numpy()
-    return languages, np.log(counts / counts.sum(axis=0)).astype(np.float32)
+    lang = np.array([place_of[x] for x in table["lang"].to_pylist()], dtype=int)
+    n = table["n"].to_numpy()
+    entries = np.empty(len(n) + len(languages), dtype=_ENTRY)
+    entries["lang"] = np.append(lang, np.arange(len(languages)))
+    entries["bucket"] = np.append(table["bucket"].to_numpy(), np.full(len(languages), BUCKETS))
+    base = np.log(_SMOOTHING / (np.bincount(lang, n, minlength=len(languages)) + _SMOOTHING * BUCKETS))
+    entries["gain"] = np.append(np.log1p(n / _SMOOTHING), base)
+    return languages, np.sort(entries, order=["bucket", "lang"])
+
+
+def _unfolded(entries: np.ndarray, n_languages: int, buckets: np.ndarray) -> np.ndarray:
+    """Log probabilities of trigrams (buckets x languages)."""
+    start, end = (np.searchsorted(entries["bucket"], buckets, side=side) for side in ("left", "right"))
+    count = end - start
+    at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+    table = np.tile(entries["gain"][len(entries) - n_languages :], (len(buckets), 1))
+    table[np.repeat(np.arange(len(buckets)), count), entries["lang"][at]] += entries["gain"][at]
+    return table
+
+
+def _word_scores(entries: np.ndarray, n_languages: int, whole: np.ndarray | None, codes: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Log likelihood of each word (words x languages)."""
+    if whole is not None:
+        return np.add.reduceat(whole[codes], start, axis=0)
+    scores = np.empty((len(start), n_languages), dtype=np.float32)
+    ends = np.append(start[1:], len(codes))
+    for i in range(0, len(start), 1000):
+        part = slice(start[i], ends[min(i + 1000, len(start)) - 1])
+        buckets, place = np.unique(codes[part], return_inverse=True)
+        scores[i : i + 1000] = np.add.reduceat(_unfolded(entries, n_languages, buckets)[place], start[i : i + 1000] - start[i], axis=0)
+    return scores
 
 
 def _fit(likelihood: np.ndarray, first: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,15 +205,18 @@ def identify(documents: DataFrame, model: tuple[list[str], np.ndarray], text_col
     shared = documents.sparkSession.sparkContext.broadcast(weights)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries, n = shared.value, len(languages)
+        whole = _unfolded(entries, n, np.arange(BUCKETS)) if 0 < n <= UNFOLDED_LANGUAGES else None
+        size = SLICE_BYTES if n <= UNFOLDED_LANGUAGES else SLICE_BYTES * UNFOLDED_LANGUAGES // n
         for batch in small_batches(batches, text_col):
             texts = batch.column(text_col)
             shares = np.zeros((len(texts), max(1, len(languages))))
-            for row, to, raw, bounds in _slices(texts):
+            for row, to, raw, bounds in _slices(texts, size):
                 codes, start, first = _trigrams(raw, bounds)
                 full = np.flatnonzero(np.diff(first))
                 if not len(full) or not languages:
                     continue
-                scores = np.add.reduceat(shared.value[codes], start, axis=0)
+                scores = _word_scores(entries, n, whole, codes, start)
                 shares[row + full] = _mixtures(scores, np.append(first[full], first[-1]))
                 for i in full.tolist():
                     # Characters beyond ASCII may all be signs; a look at the text decides.
@@ -198,9 +235,14 @@ def identify(documents: DataFrame, model: tuple[list[str], np.ndarray], text_col
     return documents.mapInArrow(predict, f"{schema}, lang_pred string, score double, lang_shares map<string, double>")
 
 
-def keep_identified(documents: DataFrame, model: tuple[list[str], np.ndarray], min_share: float = 0.5,
+def keep_identified(documents: DataFrame, model: tuple[list[str], np.ndarray], min_share: float = 0.0,
                     text_col: str = "text") -> DataFrame:
-    """The documents of which one language makes up at least ``min_share``; texts without letters go."""
+    """The documents in which a language is found, and of which the largest makes up at least ``min_share``.
+
+    Texts without letters go.  A model without languages can't tell, so all documents stay.
+    """
+    if not model[0]:
+        return documents
     # Columns that share a name with the predictions keep their own values.
     own = {c: f"__{c}" if c in ("lang_pred", "score", "lang_shares") else c for c in documents.columns}
     found = identify(documents.withColumnsRenamed(own), model, own[text_col])

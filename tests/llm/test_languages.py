@@ -54,3 +54,21 @@ def test_sample_is_bounded_and_independent_of_row_order(documents):
     frame = documents(rows, lang="xx")
     (_, a), (_, b) = languages.train(frame, sample=50), languages.train(frame.repartition(7, "n_chars").orderBy(F.desc("doc_id")), sample=50)
     assert (a == b).all()
+
+
+def test_nothing_identified_is_lost(spark, documents, table, model):
+    unlabelled = documents({1: "some words", 2: None})
+    assert languages.keep_identified(unlabelled, languages.train(unlabelled)).count() == 2
+    long = table.where("doc_id % 2 = 1 and length(text) between 1500 and 4000")
+    parts = [long.where(F.col("lang") == x).orderBy("doc_id").first().text[:1400] for x in ("en", "de", "fr")]
+    manual = documents({1: " ".join(parts)})
+    assert max(languages.identify(manual, model).first().lang_shares.values()) < 0.5
+    assert languages.keep_identified(manual, model).count() == 1
+
+
+def test_hundreds_of_languages(documents):
+    # Made-up languages, each with words of its own.
+    texts = {i: " ".join(f"{chr(0x4E00 + i)}{chr(0x5E00 + i * 7 + k)}" for k in range(7)) for i in range(300)}
+    model = languages.train(documents(texts, lang={i: f"x{i}" for i in texts}))
+    assert len(model[0]) == 300
+    assert all(r.lang_pred == f"x{r.doc_id}" for r in languages.identify(documents(texts), model).collect())
