@@ -247,7 +247,6 @@ def default_model() -> str:
 
 
 def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
-    """Encode and decode every document: number and hash of its pieces, and whether the text came back unchanged."""
+    """The pieces of every document, and whether they decode to its text unchanged."""
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    found = encode(documents, default_model(), check=True)
-    return found.select("doc_id", F.coalesce(F.size("pieces"), F.lit(0)).alias("n_pieces"), F.xxhash64("pieces").alias("pieces_hash"), "lossless")
+    return encode(documents, default_model(), check=True).select("doc_id", "pieces", "lossless")

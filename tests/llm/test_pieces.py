@@ -63,5 +63,12 @@ def test_segmentations_follow_their_weights(model):
         assert abs(drawn[way] / n - share) < 5 * (share / n) ** 0.5 + 1e-4
 
 
+def test_every_document_comes_with_its_pieces(spark, documents, model, scratch):
+    documents(TEXTS).write.parquet(f"{scratch}/documents.parquet")
+    found = pieces.sampled_pieces(spark, scratch)
+    assert found.columns == ["doc_id", "pieces", "lossless"]
+    assert {r.doc_id: r.decoded for r in pieces.decode(found, model).collect()} == TEXTS
+
+
 def test_empty_table(documents, model):
     assert pieces.decode(pieces.encode(documents({}), model), model).collect() == []
