@@ -7,13 +7,16 @@ exactly from the distribution over segmentations.  Random numbers are a hash of
 the row's key and the character's place, so a row's result never depends on
 its neighbours, the partitioning or a task's second run.
 
-Pieces never reach over a blank, so the forward pass is done once for each
-distinct word of a slice of texts, for all words at a time.
+No piece goes on with a blank after another character, so a word and the blanks
+before it have a lattice of their own.  The forward pass is done once for each
+distinct word of a slice of texts, for all words at a time.  Longer words, such
+as texts in a script without blanks, are passed character by character.
 """
 
 from __future__ import annotations
 
 import os
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -26,9 +29,11 @@ from pyspark.sql import functions as F
 from encore.llm.wordhash import mix, small_batches, span_hashes
 
 MODEL_FILE = "piece_bpe_32k.model"
-#: Longer words are cut every so many characters, which bounds the lattice.
+#: Longer words, with the blanks before them, are sampled one by one.
 WORD_CHARS = 32
 SLICE_CHARS = 1 << 17
+#: Characters of longer words whose pieces are looked up at a time.
+LOOKUP_CHARS = 1 << 15
 
 _BLANK = 0x2581
 _LITERAL_BLANK_SIGN = 0x110000
@@ -88,7 +93,7 @@ def load_pieces(model_file: str, smoothing: float = 0.5) -> Pieces:
         if not free:
             raise ValueError("two pieces meet in both slot tables; raise _SLOT_BITS")
         slots[free[0]][int(_slot(code[i : i + 1], free[0])[0])] = i
-    return Pieces(weight, code, slots, byte_ids, text, min(longest, WORD_CHARS))
+    return Pieces(weight, code, slots, byte_ids, text, longest)
 
 
 def _find(p: Pieces, code: np.ndarray) -> np.ndarray:
@@ -121,21 +126,9 @@ def _forward(p: Pieces, chars: np.ndarray, lengths: np.ndarray) -> list[tuple[np
     return steps
 
 
-def _sample(p: Pieces, texts: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Piece ids of all texts in a row, and where each text's ids begin.  No text is empty."""
-    sizes = np.array([len(t) + 1 for t in texts])
-    bounds = np.concatenate(([0], np.cumsum(sizes)))
-    chars = np.frombuffer("".join(f" {t}" for t in texts).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
-    original = chars.copy()
-    chars[original == _BLANK] = _LITERAL_BLANK_SIGN
-    chars[original == 0x20] = _BLANK
-
-    place = np.arange(len(chars))
-    begins = chars == _BLANK
-    start = np.maximum.accumulate(np.where(begins, place, 0))
-    start = np.flatnonzero((place - start) % WORD_CHARS == 0)
-    length = np.diff(np.append(start, len(chars)))
-    _, example, kind = np.unique(span_hashes(mix(chars), start), return_index=True, return_inverse=True)
+def _sample_short(p: Pieces, chars: np.ndarray, code: np.ndarray, start: np.ndarray, length: np.ndarray, draw: np.ndarray, found: np.ndarray) -> None:
+    """Put the pieces (id + 1) of words into ``found``, at the places where they begin; words of one ``code`` are equal."""
+    _, example, kind = np.unique(code, return_index=True, return_inverse=True)
     order = np.argsort(-length[example], kind="stable")
     rank = np.empty(len(order), dtype=np.int64)
     rank[order] = np.arange(len(order))
@@ -143,10 +136,6 @@ def _sample(p: Pieces, texts: list[str], keys: np.ndarray) -> tuple[np.ndarray,
     at = start[example][:, None] + np.arange(length[example[0]])
     steps = _forward(p, chars[np.minimum(at, len(chars) - 1)], length[example])
 
-    owner = np.repeat(np.arange(len(texts)), sizes)
-    draw = mix(mix(keys.astype(np.uint64))[owner] + (place - bounds[owner]).astype(np.uint64))
-    draw = (draw >> np.uint64(11)) * 2.0**-53
-    found = np.full(len(chars), -1, dtype=np.int64)
     left = length.copy()
     for end in range(len(steps), 0, -1):
         here = np.flatnonzero(left == end)
@@ -156,6 +145,81 @@ def _sample(p: Pieces, texts: list[str], keys: np.ndarray) -> tuple[np.ndarray,
         left[here] = end - size - 1
         found[start[here] + left[here]] = ids[np.arange(len(here)), size]
 
+
+def _sample_long(p: Pieces, chars: np.ndarray, start: np.ndarray, length: np.ndarray, draw: np.ndarray, found: np.ndarray) -> None:
+    """Put the pieces (id + 1) of whole words of any length into ``found``, at the places where they begin."""
+    first = np.cumsum(length) - length
+    depth = np.arange(length.sum()) - np.repeat(first, length) + 1
+    at = np.repeat(start, length) + depth - 1
+    size, piece = np.empty(len(at), dtype=np.int32), np.empty(len(at), dtype=np.int32)
+    ways = [1.0]
+    for a in range(0, len(at), LOOKUP_CHARS):
+        # Slices overlap by the longest piece, so pieces across their border are found.
+        before = min(a, p.longest)
+        part = at[a - before : a + LOOKUP_CHARS]
+        signs, deep = chars[part] + np.uint64(1), depth[a : a + LOOKUP_CHARS]
+        code, ids = np.zeros(len(part), dtype=np.uint64), np.zeros((len(deep), p.longest), dtype=np.int32)
+        for k in range(p.longest):
+            code[1:] = code[:-1] * np.uint64(_BASE)
+            code[0] = 0
+            code += signs
+            ids[:, k] = np.where(deep > k, _find(p, mix(code))[before:], 0)
+        weight = p.weight[ids]
+        weight[:, 0] = np.where(ids[:, 0] > 0, weight[:, 0], _UNKNOWN_WEIGHT)
+        row, column = np.nonzero(weight)
+        ends = np.cumsum(np.bincount(row, minlength=len(deep))).tolist()
+        weights, sizes, chosen, i = weight[row, column].tolist(), (column + 1).tolist(), [], 0
+        for begins, end, chance in zip((deep == 1).tolist(), ends, draw[part[before:]].tolist()):
+            if begins:
+                ways = [1.0]
+            total, sums = 0.0, []
+            for j in range(i, end):
+                total += weights[j] * ways[-sizes[j]]
+                sums.append(total)
+            chosen.append(sizes[min(i + bisect_right(sums, chance * total), end - 1)])
+            ways.append(total)
+            i = end
+            # Only proportions count, so the sums are scaled before they leave the range of numbers.
+            if not 1e-100 < total < 1e100:
+                ways = [x / total for x in ways[-p.longest :]]
+        size[a : a + LOOKUP_CHARS] = chosen
+        piece[a : a + LOOKUP_CHARS] = ids[np.arange(len(deep)), size[a : a + LOOKUP_CHARS] - 1]
+
+    steps, ends = size.tolist(), []
+    for begin, end in zip(first.tolist(), (first + length).tolist()):
+        while end > begin:
+            ends.append(end - 1)
+            end -= steps[end - 1]
+    last = np.array(ends)
+    found[at[last] - size[last] + 1] = piece[last]
+
+
+def _sample(p: Pieces, texts: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids of all texts in a row, and where each text's ids begin.  No text is empty."""
+    sizes = np.array([len(t) + 1 for t in texts])
+    bounds = np.concatenate(([0], np.cumsum(sizes)))
+    chars = np.frombuffer("".join(f" {t}" for t in texts).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+    original = chars.copy()
+    chars[original == _BLANK] = _LITERAL_BLANK_SIGN
+    chars[original == 0x20] = _BLANK
+
+    place = np.arange(len(chars))
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    draw = mix(mix(keys.astype(np.uint64))[owner] + (place - bounds[owner]).astype(np.uint64))
+    draw = (draw >> np.uint64(11)) * 2.0**-53
+    found = np.full(len(chars), -1, dtype=np.int64)
+
+    begins = chars == _BLANK
+    begins[1:] &= chars[:-1] != _BLANK
+    begins[bounds[:-1]] = True
+    start = np.flatnonzero(begins)
+    length = np.diff(np.append(start, len(chars)))
+    short = length <= WORD_CHARS
+    if not short.all():
+        _sample_long(p, chars, start[~short], length[~short], draw, found)
+    if short.any():
+        _sample_short(p, chars, span_hashes(mix(chars), start)[short], start[short], length[short], draw, found)
+
     first = np.flatnonzero(found >= 0)
     ids = found[first] - 1
     unknown = np.flatnonzero(ids < 0)

@@ -63,6 +63,23 @@ def test_segmentations_follow_their_weights(model):
         assert abs(drawn[way] / n - share) < 5 * (share / n) ** 0.5 + 1e-4
 
 
+def test_pieces_of_blanks_and_across_long_words(model, monkeypatch):
+    vocabulary = pieces.load_pieces(model)
+    n = 300
+    ids, _ = pieces._sample(vocabulary, ["x\n" + " " * 12 + "return"] * n, np.arange(n))
+    assert any(len(vocabulary.text[i]) > 1 and not vocabulary.text[i].strip() for i in ids)
+    word = "international" * 12
+    ids, begin = pieces._sample(vocabulary, [word] * n, np.arange(n))
+    cuts = Counter(int(c) for a, b in zip(begin, begin[1:]) for c in np.cumsum([len(vocabulary.text[i]) for i in ids[a:b]]))
+    assert all(cuts[c] < n for c in range(1, len(word) + 1))
+    # Long words follow the same distribution as short ones: with equal random numbers they get equal pieces.
+    texts = ["winter  international", "日本語の文 é\U0001f600", "    x = 1"] * 50
+    short, _ = pieces._sample(vocabulary, texts, np.arange(150))
+    monkeypatch.setattr(pieces, "WORD_CHARS", 0)
+    monkeypatch.setattr(pieces, "LOOKUP_CHARS", 37)
+    assert short.tolist() == pieces._sample(vocabulary, texts, np.arange(150))[0].tolist()
+
+
 def test_every_document_comes_with_its_pieces(spark, documents, model, scratch):
     documents(TEXTS).write.parquet(f"{scratch}/documents.parquet")
     found = pieces.sampled_pieces(spark, scratch)
