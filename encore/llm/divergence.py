@@ -37,7 +37,7 @@ BILLION = 10**9
 #: Terms are runs of ASCII letters and characters beyond ASCII; all other bytes separate them.
 _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 #: Long texts are split in parts of about this many bytes, and counts leave a task at this many terms.
-_PART_BYTES, _HELD_TERMS = 1 << 20, 300_000
+_PART_BYTES, _HELD_TERMS = 1 << 20, 600_000
 
 
 def _terms(text: bytes) -> Iterator[list[bytes]]:
@@ -172,8 +172,7 @@ def source_divergence(documents: DataFrame, min_docs: int = MIN_DOCS, top_terms:
     An empty table gives no rows.
     """
     rows = kept_terms(documents, min_docs)
-    blocks = F.greatest(F.ceil(F.sum(F.col("first").cast("long")) / block_terms), F.lit(1)).cast("int")
-    langs = rows.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.sum(F.col("first").cast("long")).alias("kept"), blocks.alias("blocks"))
+    langs = rows.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.sum(F.col("first").cast("long")).alias("kept"))
     groups = rows.groupBy("lang", "source").agg(F.sum("n").alias("total")).join(langs, "lang")
     used = rows.where("term <> ''")
 
@@ -181,16 +180,14 @@ def source_divergence(documents: DataFrame, min_docs: int = MIN_DOCS, top_terms:
     terms = (used.where("n > 0").join(groups, ["lang", "source"]).select("lang", "source", F.col("term").alias("item"), p.alias("p"), q.alias("q"))
              .where("p > q").withColumn("value", F.expr("(p - q) * (p - q) div q")))
 
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    blocked = used.join(langs.select("lang", "blocks"), "lang").withColumn("block", block)
+    # Ids are row numbers within stored parts, so a block has no more terms than ids.
+    blocked = rows.withColumn("block", F.floor(F.col("id") / block_terms))
     sizes = blocked.groupBy("lang", "block").agg(F.sum(F.col("first").cast("long")).alias("terms"))
-    lists = (blocked.groupBy("lang", "source", "block").agg(F.sort_array(F.collect_list(F.struct("id", "n"))).alias("uses"))
+    lists = (blocked.where("term <> ''").groupBy("lang", "source", "block").agg(F.sort_array(F.collect_list(F.struct("id", "n"))).alias("uses"))
              .select("lang", "source", "block", F.col("uses.id").alias("ids"), F.col("uses.n").alias("counts")))
     none = F.array().cast("array<bigint>")
-    every = (groups.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .join(sizes, ["lang", "block"], "left").join(lists, ["lang", "source", "block"], "left")
-             .select("lang", "source", "block", "total", "kept", F.coalesce("terms", F.lit(0)).alias("terms"),
-                     F.coalesce("ids", none).alias("ids"), F.coalesce("counts", none).alias("counts")))
+    every = (groups.join(sizes, "lang").join(lists, ["lang", "source", "block"], "left")
+             .select("lang", "source", "block", "total", "kept", "terms", F.coalesce("ids", none).alias("ids"), F.coalesce("counts", none).alias("counts")))
     every = settled(every)
     other = every.select("lang", "block", *(F.col(c).alias(f"{c}2") for c in ("source", "total", "ids", "counts")))
     pairs = (every.join(other, ["lang", "block"]).where("source < source2")
