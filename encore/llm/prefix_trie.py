@@ -8,9 +8,12 @@ turn is taken off to find the node's parent.  Members are added up on the way,
 so each round handles nodes, not the conversations below them, and a beginning
 that a third of all conversations share is never gathered in one place.
 
-There are as many rounds as the longest conversation has turns.  Every round
-reads the turns of its own depth only and writes its nodes to the shared
-folder.
+Below the last turn that different conversations share there is nothing to
+merge.  Such a tail is worked out at once, from running sums over its turns,
+and enters the peeling where it meets another conversation.  So there are only
+as many rounds as the longest shared beginning has turns, however long single
+conversations are.  Every round reads the turns of its own depth only and
+writes its nodes to the shared folder.
 """
 
 from __future__ import annotations
@@ -114,44 +117,61 @@ def prefix_trie(conversations: DataFrame, ids: DataFrame | None = None) -> DataF
         "conv_id", "part", "place", F.regexp_count("text", F.lit(WORD)).cast("long").alias("words"),
         *(F.xxhash64(F.lit(seed), "place", "role", "text").alias(name) for name, seed in (("own_a", 1), ("own_b", 2))))
     turns = _up_to_here(turns, ["place"], F.bit_xor, lambda a, b: a.bitwiseXOR(b), a=F.col("own_a"), b=F.col("own_b"))
-    # Taking off a turn leaves the key of the turns before it.
-    turns = turns.select("conv_id", "place", "words", "a", "b", F.col("a").bitwiseXOR(F.col("own_a")).alias("up_a"),
+    turns = _up_to_here(turns, ["place"], F.sum, lambda a, b: a + b, read=F.col("words"))
+    # Taking off a turn leaves the key of the turns before it, and the words read so far.
+    turns = turns.select("conv_id", "place", "words", "read", "a", "b", F.col("a").bitwiseXOR(F.col("own_a")).alias("up_a"),
                          F.col("b").bitwiseXOR(F.col("own_b")).alias("up_b"))
     turns.repartitionByRange("place", "conv_id").sortWithinPartitions("place").write.parquet(f"{folder}/turns")
     turns = spark.read.parquet(f"{folder}/turns")
 
-    ended = turns.groupBy("conv_id").agg(F.max("place").alias("depth"), F.max_by(F.struct("a", "b"), "place").alias("key"))
-    ended = ended.select("conv_id", "depth", "key.a", "key.b")
+    ended = turns.groupBy("conv_id").agg(F.max("place").alias("depth"), F.max_by(F.struct("a", "b", "read"), "place").alias("last"))
+    ended = ended.select("conv_id", "depth", "last.*")
     if ids is not None:
         silent = ids.where(F.col("conv_id").isNotNull()).select(F.col("conv_id").cast("long").alias("conv_id")).distinct()
-        nothing = F.lit(0).cast("long")
-        ended = ended.union(silent.join(ended, "conv_id", "left_anti").select("conv_id", nothing, nothing, nothing))
+        ended = ended.union(silent.join(ended, "conv_id", "left_anti").select("conv_id", *[F.lit(0).cast("long")] * 4))
     ended = settled(ended)
-    new = settled(ended.groupBy("depth", "a", "b").agg(F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_convs")))
-    deepest = new.agg(F.max("depth")).first()[0]
+    # Equal conversations go on as one, their smallest.
+    talks = settled(ended.groupBy("depth", "a", "b", "read").agg(F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_convs")))
     sums = ("n_convs", "n_children", "n_leaves", "saved_tokens")
-    none = [F.lit(0).cast("long").alias(c) for c in sums[1:]]
-    if deepest is None:
-        return new.select("conv_id", "depth", F.col("conv_id").alias("parent_conv_id"), "n_convs", *none, F.lit("").alias("ends_sha256"))
-
+    links = ("a", "b", "up_a", "up_b")
+
+    alone = (turns.join(talks.select("conv_id"), "conv_id", "left_semi").groupBy("place", "a", "b")
+             .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("conv_id", "up_a", "up_b", (F.col("read") - F.col("words")).alias("before"))).alias("turn"))
+             .where("n = 1").select("place", "a", "b", "turn.*"))
+    whole = talks.select("conv_id", "depth", "n_convs", "read")
+    saved = ((F.col("n_convs") - 1) * (F.col("read") - F.col("before"))).alias("saved_tokens")
+    one = F.lit(1).cast("long")
+    alone = alone.join(whole, "conv_id").select(
+        "conv_id", "place", *links, "n_convs", (F.col("place") < F.col("depth")).cast("long").alias("n_children"), one.alias("n_leaves"), saved)
+    alone.write.parquet(f"{folder}/tails")
+    alone = spark.read.parquet(f"{folder}/tails")
+
+    top = alone.groupBy("conv_id").agg(F.min_by(F.struct("place", "up_a", "up_b", "saved_tokens"), "place").alias("top"))
+    tail = F.col("top").isNotNull()
+    arrived = settled(talks.join(top, "conv_id", "left").select(
+        F.coalesce(F.col("top.place") - 1, "depth").alias("depth"), F.coalesce("top.up_a", "a").alias("a"), F.coalesce("top.up_b", "b").alias("b"), "conv_id",
+        "n_convs", tail.cast("long").alias("n_children"), tail.cast("long").alias("n_leaves"), F.coalesce("top.saved_tokens", F.lit(0)).alias("saved_tokens")))
+    nodes = alone.withColumnRenamed("place", "depth")
+    deepest = arrived.agg(F.max("depth")).first()[0]
     survivors = None
-    for depth in range(deepest, -1, -1):
-        level = new.where(F.col("depth") == depth).select("a", "b", "conv_id", "n_convs", *none)
+    for depth in range(-1 if deepest is None else deepest, -1, -1):
+        level = arrived.where(F.col("depth") == depth).drop("depth")
         if survivors is not None:
             level = level.union(survivors)
-        nodes = level.groupBy("a", "b").agg(F.min("conv_id").alias("conv_id"), *(F.sum(c).alias(c) for c in sums))
-        nodes = nodes.withColumn("n_leaves", F.greatest("n_leaves", F.lit(1)))
+        found = level.groupBy("a", "b").agg(F.min("conv_id").alias("conv_id"), *(F.sum(c).alias(c) for c in sums))
+        found = found.withColumn("n_leaves", F.greatest("n_leaves", one))
         if depth:
             last = turns.where(F.col("place") == depth).select("conv_id", "words", "up_a", "up_b")
-            nodes = nodes.join(last, "conv_id").withColumn("saved_tokens", F.col("saved_tokens") + (F.col("n_convs") - 1) * F.col("words"))
+            found = found.join(last, "conv_id").withColumn("saved_tokens", F.col("saved_tokens") + (F.col("n_convs") - 1) * F.col("words"))
         else:
-            nodes = nodes.withColumns({c: F.lit(None).cast("long") for c in ("words", "up_a", "up_b")})
+            found = found.withColumns({c: F.lit(None).cast("long") for c in ("up_a", "up_b")})
         path = f"{folder}/nodes/depth={depth}"
-        nodes.write.parquet(path)
+        found.select("conv_id", *links, *sums).write.parquet(path)
         survivors = spark.read.parquet(path).select(
-            F.col("up_a").alias("a"), F.col("up_b").alias("b"), "conv_id", "n_convs", F.lit(1).cast("long").alias("n_children"), "n_leaves", "saved_tokens")
+            F.col("up_a").alias("a"), F.col("up_b").alias("b"), "conv_id", "n_convs", one.alias("n_children"), "n_leaves", "saved_tokens")
 
-    nodes = spark.read.parquet(f"{folder}/nodes").withColumn("depth", F.col("depth").cast("long"))
+    if deepest is not None:
+        nodes = nodes.unionByName(spark.read.parquet(f"{folder}/nodes").withColumn("depth", F.col("depth").cast("long")))
     parents = nodes.select((F.col("depth") + 1).alias("depth"), F.col("a").alias("up_a"), F.col("b").alias("up_b"), F.col("conv_id").alias("parent_conv_id"))
     found = nodes.join(parents, ["depth", "up_a", "up_b"], "left").join(_digests(ended), ["depth", "a", "b"], "left")
     return found.select("conv_id", "depth", "parent_conv_id", *sums, F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"))

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import sys
 
 import pytest
 
@@ -25,6 +26,7 @@ def brute_force(rows, ids=()):
         return [p, *(x for q in children[p] for x in below(q))]
 
     found = []
+    sys.setrecursionlimit(10_000)
     for p in nodes:
         ends = ",".join(str(c) for c in sorted(members[p]) if talks[c] == p)
         saved = sum((len(members[q]) - 1) * len(re.findall(r"[^\x20\x09-\x0D]+", q[-1][1])) for q in below(p) if q)
@@ -85,3 +87,8 @@ def test_empty_table_and_clashing_columns(spark):
 def test_a_conversation_over_several_parts_has_one_chain(spark, small_parts):
     rows = [(c, t, "user", f"turn {t}") for c in (1, 2) for t in range(12)]
     assert nodes_of(prefix_trie(spark.createDataFrame(rows, ROW))) == brute_force(rows)
+
+
+def test_long_conversations_take_no_more_rounds_than_they_share_turns(spark):
+    rows = [(c, t, "user", "hello you" if t < 2 else f"{c // 2} goes on {t}") for c in range(4) for t in range(300)]
+    assert nodes_of(prefix_trie(spark.createDataFrame(rows, ROW))) == brute_force(rows)
