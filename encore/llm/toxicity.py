@@ -51,6 +51,8 @@ _STEMS = (4, 5, 6)
 _CONSTANT = 10.0
 #: How strongly weights are held down, and which part of that makes them exactly zero.
 _SHRINKAGE, _SPARSITY = 1e-4, 0.9
+#: Tasks per round of training.
+_TASKS = 8
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 
 
@@ -176,7 +178,8 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS, s
     share = F.lit(swap_penalty * sums.all) / swaps.agg(F.sum("weight")).scalar()
     examples = rows.where("toxic is not null").select("toxic", "weight", "places", "values").union(
         swaps.select(F.explode(F.array(F.lit(0), F.lit(1))), F.col("weight") * share, "places", "values"))
-    examples = examples.select(F.col("toxic").cast("double").alias("label"), "weight", vector("places", "values").alias("features"))
+    # The sample is small and read once per round: a few tasks are faster than many.
+    examples = examples.coalesce(_TASKS).select(F.col("toxic").cast("double").alias("label"), "weight", vector("places", "values").alias("features"))
     fitted = LogisticRegression(weightCol="weight", fitIntercept=False, standardization=False, elasticNetParam=_SPARSITY, regParam=_SHRINKAGE, maxIter=100).fit(examples)
     weights = fitted.coefficients.toArray()
     used = np.flatnonzero(weights[:-1])
