@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import affinity, approx, customers, graph, lifecycle, quality, sales
+from encore.operators import affinity, approx, current, customers, graph, lifecycle, quality, sales
 from pyspark.sql import functions as F
 from encore.operators import models, prepare
 from encore.plans import curation, report
@@ -428,3 +428,18 @@ def lifetime_value_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def track_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return models.track_recommendations(load_store(spark, root))
+
+
+# current sales
+
+
+def sales_dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
+    return curation.store_cleaned(current.sales_dashboard_cube(load_store(spark, root)), _out(spark, root, "dashboard-cube"))
+
+
+def weekly_track_chart(spark: SparkSession, root: str) -> DataFrame:
+    return current.weekly_track_chart(load_store(spark, root))
+
+
+def revenue_restatement_history(spark: SparkSession, root: str) -> DataFrame:
+    return current.revenue_restatement_history(read_table(spark, root, "invoice"))

@@ -7,12 +7,12 @@ import math
 import duckdb
 
 from encore import jobs
-from encore.operators import affinity, customers, lifecycle, prepare, quality, sales
+from encore.operators import affinity, current, customers, lifecycle, prepare, quality, sales
 from encore.plans import curation, report
 from encore.sources.store import TABLES
 from encore.streaming import invoices
 
-_HOMES = (sales, customers, lifecycle, affinity, quality, prepare, curation, report, invoices)
+_HOMES = (current, sales, customers, lifecycle, affinity, quality, prepare, curation, report, invoices)
 
 
 def checked_queries() -> dict[str, str]:
