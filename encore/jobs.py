@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import affinity, approx, current, customers, graph, lifecycle, quality, sales
+from encore.operators import affinity, approx, current, customers, graph, lifecycle, marketing, quality, sales
 from pyspark.sql import functions as F
 from encore.operators import models, prepare
-from encore.plans import curation, report
+from encore.plans import curation, report, upkeep
 from encore.session import shared_dir
 from encore.sources.snapshots import input_tag, latest_version, new_version_path, run_folder
 from encore.sources.store import TABLES, load_store, read_table, table_path
@@ -443,3 +443,43 @@ def weekly_track_chart(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_restatement_history(spark: SparkSession, root: str) -> DataFrame:
     return current.revenue_restatement_history(read_table(spark, root, "invoice"))
+
+
+# marketing
+
+
+def promotion_audience(spark: SparkSession, root: str) -> DataFrame:
+    return marketing.promotion_audience(load_store(spark, root))
+
+
+def foreign_genre_preference(spark: SparkSession, root: str) -> DataFrame:
+    return marketing.foreign_genre_preference(load_store(spark, root))
+
+
+def churn_risk_factors(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.churn_risk_factors(load_store(spark, root))
+
+
+# upkeep
+
+
+def customer_account_merge(spark: SparkSession, root: str) -> DataFrame:
+    return upkeep.merge_accounts(read_table(spark, root, "shopper"), read_table(spark, root, "invoice"), _out(spark, root, "merged-accounts"))
+
+
+def lapsed_customer_erasure(spark: SparkSession, root: str) -> DataFrame:
+    return upkeep.erase_lapsed(read_table(spark, root, "shopper"), read_table(spark, root, "invoice"), _out(spark, root, "erased"))
+
+
+def country_name_repair(spark: SparkSession, root: str) -> DataFrame:
+    return upkeep.repair_country_names(read_table(spark, root, "shopper"), read_table(spark, root, "invoice"), _out(spark, root, "country-names"))
+
+
+def album_release_year_fill(spark: SparkSession, root: str) -> DataFrame:
+    feed = spark.read.schema("release_id BIGINT, album_id BIGINT, release_date STRING").parquet(table_path(root, "album_release"))
+    return upkeep.fill_release_years(read_table(spark, root, "album"), feed, _out(spark, root, "release-years"))
+
+
+def support_reassignment(spark: SparkSession, root: str) -> DataFrame:
+    support = spark.read.schema("customer_id BIGINT, support_rep_id BIGINT").parquet(table_path(root, "shopper_support"))
+    return upkeep.reassign_support(read_table(spark, root, "shopper"), support, read_table(spark, root, "employee"), _out(spark, root, "support"))

@@ -470,3 +470,58 @@ SELECT s.customer_id, s.country, COALESCE(s.company, 'N/A') AS company, COALESCE
             ELSE 'New' END AS customer_type
 FROM shopper s LEFT JOIN inv ON inv.customer_id = s.customer_id LEFT JOIN fav ON fav.customer_id = s.customer_id
 """
+
+
+def churn_risk_factors(store: Store, months: int = 3, years: int = 3) -> DataFrame:
+    """How often customers with a given trait churn, against all customers: country, tenure, repeat buying, breadth of taste.
+
+    Covers shoppers who bought before the cut-off, and judges their traits by
+    those purchases only.  Churned are those without an invoice from the
+    cut-off on.  ``lift`` is a trait's churn rate over that of all these
+    customers, NULL if nobody churned.  All traits are compared in one pass.
+    """
+    newest = newest_invoice_date(store.invoice)
+    before = F.col("invoice_date") < churn_cutoff(store.invoice, months)
+    history = (store.invoice.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+               .agg(F.min("invoice_date").alias("first"), F.count_distinct(F.when(before, F.col("invoice_id"))).alias("orders"),
+                    F.max(F.when(before, 0).otherwise(1)).alias("came_back")).where("orders > 0"))
+    genres = catalogue_tracks(store, genre=True).select("track_id", "genre_id")
+    bought = invoice_lines(store).where(before & F.col("customer_id").isNotNull()).select("customer_id", "track_id").distinct()
+    taste = bought.join(genres, "track_id").groupBy("customer_id").agg(F.count_distinct("genre_id").alias("genres"))
+    customers = (store.shopper.select("customer_id", "country").join(history, "customer_id").join(taste, "customer_id", "left"))
+    traits = {
+        "country": F.col("country"),
+        "customer_type": F.when(F.col("first") <= years_before(newest, years), "Long-Term").otherwise("New"),
+        "repeat_buyer": F.when(F.col("orders") >= 2, "yes").otherwise("no"),
+        "multi_genre": F.when(F.col("genres") >= 3, "yes").otherwise("no"),
+    }
+    trait = F.explode(F.array(*(F.struct(F.lit(name).alias("factor"), value.alias("value")) for name, value in traits.items())))
+    counts = (customers.select(trait.alias("trait"), (1 - F.col("came_back")).alias("churned"))
+              .groupBy("trait.factor", "trait.value").agg(F.count(F.lit(1)).alias("customers"), F.sum("churned").alias("churned_customers")))
+    # Each factor's values cover the same customers, so any factor has the totals.
+    every = Window.partitionBy("factor")
+    counts = counts.withColumns({"all": F.sum("customers").over(every), "all_churned": F.sum("churned_customers").over(every)})
+    big = "decimal(38,0)"
+    return counts.select("factor", "value", "customers", "churned_customers",
+                         percent("churned_customers", "customers").alias("churn_rate_percent"),
+                         exact_ratio((F.col("churned_customers").cast("decimal(18,0)") * F.col("all").cast("decimal(18,0)")).cast(big),
+                                     (F.col("customers").cast("decimal(18,0)") * F.col("all_churned").cast("decimal(18,0)")).cast(big)).alias("lift"))
+
+
+CHURN_RISK_FACTORS_SQL = f"""
+WITH b AS (SELECT * FROM invoice WHERE invoice_date < {CHURN_CUTOFF_SQL}),
+h AS (SELECT s.customer_id, s.country, MIN(b.invoice_date) AS first, COUNT(DISTINCT b.invoice_id) AS orders,
+             CASE WHEN s.customer_id IN (SELECT customer_id FROM invoice WHERE customer_id IS NOT NULL AND invoice_date >= {CHURN_CUTOFF_SQL})
+                  THEN 0 ELSE 1 END AS churned
+      FROM shopper s JOIN b ON b.customer_id = s.customer_id GROUP BY 1, 2),
+g AS (SELECT b.customer_id, COUNT(DISTINCT g.genre_id) AS genres FROM b JOIN invoice_line l ON l.invoice_id = b.invoice_id
+      JOIN track t ON t.track_id = l.track_id JOIN genre g ON g.genre_id = t.genre_id GROUP BY 1),
+f AS (SELECT 'country' AS factor, country AS value, churned FROM h
+      UNION ALL SELECT 'customer_type', CASE WHEN first <= (SELECT MAX(invoice_date) FROM invoice) - INTERVAL 3 YEAR
+                                             THEN 'Long-Term' ELSE 'New' END, churned FROM h
+      UNION ALL SELECT 'repeat_buyer', CASE WHEN orders >= 2 THEN 'yes' ELSE 'no' END, churned FROM h
+      UNION ALL SELECT 'multi_genre', CASE WHEN genres >= 3 THEN 'yes' ELSE 'no' END, churned FROM h LEFT JOIN g USING (customer_id)),
+c AS (SELECT factor, value, COUNT(*) AS customers, CAST(SUM(churned) AS BIGINT) AS churned_customers FROM f GROUP BY 1, 2)
+SELECT *, {percent_sql("churned_customers", "customers")} AS churn_rate_percent,
+       {ratio_sql("churned_customers * (SELECT COUNT(*) FROM h)", "customers * (SELECT SUM(churned) FROM h)")} AS lift FROM c
+"""

@@ -7,12 +7,12 @@ import math
 import duckdb
 
 from encore import jobs
-from encore.operators import affinity, current, customers, lifecycle, prepare, quality, sales
-from encore.plans import curation, report
+from encore.operators import affinity, current, customers, lifecycle, marketing, prepare, quality, sales
+from encore.plans import curation, report, upkeep
 from encore.sources.store import TABLES
 from encore.streaming import invoices
 
-_HOMES = (current, sales, customers, lifecycle, affinity, quality, prepare, curation, report, invoices)
+_HOMES = (upkeep, current, marketing, sales, customers, lifecycle, affinity, quality, prepare, curation, report, invoices)
 
 
 def checked_queries() -> dict[str, str]:
@@ -32,7 +32,7 @@ def checked_queries() -> dict[str, str]:
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in (*TABLES, "shopper_support"):
+    for t in (*TABLES, "album_release", "shopper_support"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con
 
