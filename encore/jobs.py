@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import affinity, approx, current, customers, graph, lifecycle, marketing, quality, sales
+from encore.operators import affinity, approx, current, customers, forecast, graph, lifecycle, marketing, quality, sales
 from pyspark.sql import functions as F
 from encore.operators import models, prepare
 from encore.plans import curation, report, upkeep
@@ -483,3 +483,7 @@ def album_release_year_fill(spark: SparkSession, root: str) -> DataFrame:
 def support_reassignment(spark: SparkSession, root: str) -> DataFrame:
     support = spark.read.schema("customer_id BIGINT, support_rep_id BIGINT").parquet(table_path(root, "shopper_support"))
     return upkeep.reassign_support(read_table(spark, root, "shopper"), support, read_table(spark, root, "employee"), _out(spark, root, "support"))
+
+
+def revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.revenue_forecast(read_table(spark, root, "invoice"), _out(spark, root, "revenue-model"))
