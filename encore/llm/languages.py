@@ -80,7 +80,8 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     # Hashes are uniform over 2**64 values: this bound passes a few more than the sample, the window the exact number.
     share = F.least(F.lit(1.0), F.lit(1.5 * sample + 20) / F.count(F.lit(1)))
     limits = known.groupBy(F.col("lang").alias("limited")).agg((share * 2.0**64 - 2.0**63).alias("ceiling"))
-    near = known.join(limits, (F.col("lang") == F.col("limited")) & (F.col("draw") <= F.col("ceiling")))
+    # A row per language is less than the model that all tasks get; so only the texts near the limit leave their place.
+    near = known.join(F.broadcast(limits), (F.col("lang") == F.col("limited")) & (F.col("draw") <= F.col("ceiling")))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     chosen = near.withColumn("place", place).where(F.col("place") <= sample).select("lang", "text")
 

@@ -1,5 +1,6 @@
 """Pseudonyms keep formats, checks and links.  All personal data here is made up."""
 
+import ipaddress
 import re
 from datetime import date, datetime, timedelta
 
@@ -92,3 +93,36 @@ def test_long_texts_clashing_columns_and_plan(spark):
     assert {r.text is None or "10.0.0.1 " in r.text for r in new.where("doc_id = 1").collect()} == {False}
     assert not re.search("Python|Arrow|Pandas", new._jdf.queryExecution().executedPlan().toString())
     assert pseudonyms.pseudonymise(frame.limit(0), KEY).collect() == []
+
+
+def test_the_key_is_in_no_plan(spark):
+    new = pseudonyms.pseudonymise(spark.createDataFrame([(1, "from 10.0.0.1 on")], "doc_id long, text string"), "very secret words")
+    new.collect()
+    plans = new._jdf.queryExecution().toString() + new._jdf.queryExecution().executedPlan().treeString()
+    assert "pseudonym" in plans and "very secret" not in plans
+
+
+def _iban_rest(text):
+    compact = text.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97
+
+
+def test_bank_accounts_long_addresses_and_written_dates(replace):
+    spaced, run = "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"
+    (a, n), (b, m), (bad, none) = replace([f"to {spaced}, please", run, "DE88370400440532013000"])
+    assert re.fullmatch(r"to GB\d\d WEST (\d{4} ){3}\d\d, please", a) and re.fullmatch(r"DE\d{20}", b) and (n, m, none) == (1, 1, 0)
+    assert _iban_rest(a[3:-8]) == _iban_rest(b) == 1 and spaced not in a and b != run
+    (short, _), (long, _), (near, _), (code, n) = replace(["2001:db8::1", "2001:0DB8:0:0:0:0:0:0001", "2001:db8::2", "std::vector 12:30:45"])
+    assert short == long != near and short.split(":")[:4] == near.split(":")[:4] and ipaddress.ip_address(short) and n == 0
+    (us, _), (uk, _), (iso, _), (off, n) = replace(["March 5, 1984", "5 March 1984", "1984-03-05", "February 30, 1984"])
+    assert datetime.strptime(us, "%B %d, %Y").date() == datetime.strptime(uk, "%d %B %Y").date() == date.fromisoformat(iso) and n == 0
+
+
+def test_social_security_numbers_stay_possible(replace):
+    given = [f"{a:03}-{g:02}-{s:04}" for a in (1, 665, 667, 899) for g in (1, 50, 99) for s in (1, 9999)]
+    (line, n), = replace([" ".join(given)])
+    found = line.split(" ")
+    assert n >= len(given) - 1 and len(set(found)) == len(given)
+    assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", x) for x in found)
+    impossible = "000-12-3456 666-12-3456 900-12-3456 123-00-4567 123-45-0000"
+    assert replace([impossible]) == [(impossible, 0)]
