@@ -66,7 +66,7 @@ def piece_counter(spark: SparkSession, model_file: str) -> Callable[[Column], Co
 
 
 def _placed(turns: DataFrame) -> DataFrame:
-    """Adds ``place`` (rank of the turn) and ``before`` (tokens of the earlier turns)."""
+    """Adds ``place`` (rank of the turn), ``before`` (tokens of the earlier turns) and ``whole`` (of all turns)."""
     stretch = F.floor(F.coalesce("turn", F.lit(-1)) / STRETCH)
     order = [F.col("turn").asc_nulls_first(), "role", "text"]
     within = Window.partitionBy("conv_id", "stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -77,10 +77,10 @@ def _placed(turns: DataFrame) -> DataFrame:
     totals = (turns.groupBy("conv_id", "stretch").agg(F.count(F.lit(1)).alias("n"), F.sum("tokens").alias("total"))
               .select(F.col("conv_id").alias("c"), F.col("stretch").alias("s"),
                       F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n"),
-                      F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("total")))
+                      F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("total"), F.sum("total").over(Window.partitionBy("conv_id")).alias("whole")))
     return (turns.join(totals, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("stretch") == F.col("s")))
             .select("conv_id", "role", "head", "body", "tokens", (F.col("place") + F.col("n")).alias("place"),
-                    (F.col("before") + F.col("total")).alias("before")))
+                    (F.col("before") + F.col("total")).alias("before"), "whole"))
 
 
 def chat_windows(conversations: DataFrame, room: int = ROOM, history: int = HISTORY,
@@ -113,7 +113,11 @@ def chat_windows(conversations: DataFrame, room: int = ROOM, history: int = HIST
     # Cells begin after the system turn, which joins the first one.
     at = F.col("before") - F.col("opening")
     cell, last = F.floor(at / share), F.floor((at + F.col("tokens") - 1) / share)
-    turns = settled(turns.withColumn("window", F.when(first, 1).otherwise(last * 2 + F.when(cell == last, 1).otherwise(0))))
+    # What ends in one cell is little more than the cell holds.
+    together = F.sum("tokens").over(Window.partitionBy("conv_id", "last")) <= share
+    turns = turns.withColumns({"cell": cell, "last": last})
+    turns = settled(turns.withColumn("window", F.when(first | (F.col("whole") <= room), 1)
+                                     .otherwise(F.col("last") * 2 + F.when((F.col("cell") == F.col("last")) | together, 1).otherwise(0))))
 
     starts = turns.groupBy("conv_id", "window").agg(F.min("before").alias("start"), F.sum("tokens").alias("new"), F.first("opening").alias("s"))
     # A long turn comes first, then the system turn, then the history.

@@ -73,6 +73,16 @@ def test_whole_windows_fit_the_room_in_real_tokens(spark):
     assert sum(w.n_turns - w.n_repeated for w in windows) == len(rows) and any(w.n_repeated > 2 for w in windows)
 
 
+def test_a_conversation_that_fits_is_one_window(spark):
+    draw = random.Random(4)
+    rows = [(c, t, "user", "w " * draw.randint(1, 30)) for c in range(80) for t in range(draw.randint(1, 9))]
+    tokens = lambda text: chat.F.size(chat.F.split(text, " "))
+    size = {c: sum(len(f"<turn user>{x}</turn>".split(" ")) for d, _, _, x in rows if d == c) for c in range(80)}
+    windows = chat.chat_windows(spark.createDataFrame(rows, SCHEMA), room=100, history=20, tokens=tokens).collect()
+    split = {w.conv_id for w in windows if w.n_repeated or w.window != 1}
+    assert {c for c in size if size[c] > 100} == split and 10 < len(split) < 70
+
+
 def test_empty_table(spark):
     windows = chat.chat_windows(spark.createDataFrame([], SCHEMA))
     assert chat.conversation_digests(windows).collect() == []
