@@ -2,18 +2,19 @@
 
 ``run`` applies the stages to the ``documents`` table.  Each stage's result is
 written to the shared folder and read again, so a lost executor or a stopped
-job repeats one stage at most.
+job repeats one stage at most, also when another session goes on with it.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import decontamination, languages, near_duplicates, pieces, pseudonyms
 from encore.session import shared_dir
+from encore.sources.snapshots import input_tag, latest_version, run_folder, write_version
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -51,10 +52,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to ``documents`` in ``root``; the result has its columns, ``pieces`` and ``lossless``."""
-    folder = f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    """Apply all stages to ``documents`` in ``root``; the result has its columns, ``pieces`` and ``lossless``.
+
+    Texts that are null, empty or without letters are dropped by the first
+    stage, copies and near copies by the second.  A stage that an earlier run
+    finished on the same files, with the same secret and tokenizer, is not run
+    again.
+    """
+    settings = f"{spark.conf.get(pseudonyms.KEY_SETTING, '')}:{pieces.default_model()}"
+    base = f"{shared_dir(spark)}/corpus/{input_tag(root)}-{hashlib.sha256(settings.encode()).hexdigest()[:12]}"
+    folder = run_folder(spark, base, [f"{root}/documents.parquet", f"{root}/benchmark.parquet"])
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for name, stage in STAGES:
-        stage(spark, docs, root).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        done = latest_version(spark, f"{folder}/{name}")
+        docs = spark.read.parquet(done) if done else write_version(stage(spark, docs, root), f"{folder}/{name}")
     return docs
