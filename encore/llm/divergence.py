@@ -32,7 +32,6 @@ MIN_DOCS = 3
 TOP_TERMS = 200
 #: Terms of a language that one merge compares at a time.
 BLOCK_TERMS = 1 << 16
-BILLION = 10**9
 
 #: Terms are runs of ASCII letters and characters beyond ASCII; all other bytes separate them.
 _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -92,20 +91,24 @@ def kept_terms(documents: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     counts = (texts.mapInArrow(_count_terms, "lang string, source string, term string, n long, docs long")
               .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
     same = Window.partitionBy("lang", "term")
-    kept = (counts.withColumns({"in_lang": F.sum("n").over(same), "docs": F.sum("docs").over(same)})
-            .where((F.col("docs") >= min_docs) | (F.col("term") == "")).withColumn("row", F.monotonically_increasing_id()))
-    kept = kept.withColumn("id", F.min("row").over(same))
+    # Dealt out by term first, so that rows are numbered where the window finds them.
+    kept = (counts.repartition("lang", "term").withColumn("row", F.monotonically_increasing_id())
+            .withColumns({"in_lang": F.sum("n").over(same), "docs": F.sum("docs").over(same), "id": F.min("row").over(same)})
+            .where((F.col("docs") >= min_docs) | (F.col("term") == "")))
     # Row numbers depend on how rows are dealt out: stored once, they stay.
     return settled(kept.select("lang", "source", "term", "n", "id", "in_lang", ((F.col("id") == F.col("row")) & (F.col("term") != "")).alias("first")))
 
 
 def _price(count: str, total: str) -> Column:
-    share = F.call_function("div", (F.col(count) + 1).cast("decimal(38,0)") * F.lit(BILLION), (F.col(total) + F.col("kept")).cast("decimal(38,0)"))
+    """The smoothed share in billionths, from 1; long division by thousands, so that no step leaves 64 bits."""
+    rest, whole, share = F.col(count) + 1, F.col(total) + F.col("kept"), F.lit(0)
+    for _ in range(3):
+        share, rest = share * 1000 + F.call_function("div", rest * 1000, whole), rest * 1000 % whole
     return share + 1
 
 
 def _prices(counts: np.ndarray | int, total: int, kept: int) -> np.ndarray:
-    """Like :func:`_price`; long division by thousands, so that no step leaves 64 bits."""
+    """Like :func:`_price`, for arrays."""
     rest, whole, share = np.asarray(counts, dtype=np.int64) + 1, total + kept, 0
     for _ in range(3):
         rest = rest * 1000
