@@ -36,7 +36,7 @@ BLOCK_TERMS = 1 << 16
 #: Terms are runs of ASCII letters and characters beyond ASCII; all other bytes separate them.
 _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 #: Long texts are split in parts of about this many bytes, and counts leave a task at this many terms.
-_PART_BYTES, _HELD_TERMS = 1 << 20, 600_000
+_PART_BYTES, _HELD_TERMS = 1 << 20, 250_000
 
 
 def _terms(text: bytes) -> Iterator[list[bytes]]:
