@@ -62,8 +62,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts.clear()
 
     held = 0
-    for batch in batches:
-        for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
+    # A few texts at a time leave Arrow's memory.
+    for rows in (batch.slice(i, 100) for batch in batches for i in range(0, batch.num_rows, 100)):
+        for lang, source, text in zip(*(column.to_pylist() for column in rows.columns)):
             group, own = uses[lang, source], set()
             before = len(group)
             group[b""] += 0  # a group without terms occurs as well
