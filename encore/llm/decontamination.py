@@ -1,15 +1,19 @@
 """Find and remove passages of a benchmark's test items in training documents.
 
 Every run of ``window`` consecutive words of an item is a forbidden window.
-Their hashes are broadcast, and the documents' windows are looked up as they
-are scanned; nothing of the documents is shuffled.  A hit counts only if the
-words themselves are equal.  A benchmark of more than ``PASS_WINDOWS`` windows
-is split, and the documents are scanned once for each part.
+Of each window only two hashes and its items' numbers are broadcast, some 30
+bytes, and the documents' windows are looked up as they are scanned; nothing of
+the documents is shuffled.  The first hash finds candidates.  The second is a
+cryptographic hash of the words themselves, and a hit counts only if it agrees
+too.  A benchmark of more than ``PASS_WINDOWS`` windows is split, and the
+documents are scanned once for each part.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,20 +24,20 @@ from encore.session import settled
 from encore.llm.wordhash import ALPHANUMERIC, Words, runs, small_batches, words
 
 WINDOW = 10
-#: Windows broadcast at once, about 50 MB.
-PASS_WINDOWS = 200_000
+#: Windows broadcast at once, about 120 MB.
+PASS_WINDOWS = 4_000_000
 
-_FILTER_BITS = 20
 
-
-def _phrase(w: Words, start: int, length: int) -> bytes:
-    return b" ".join(w.data[a:b].tobytes() for a, b in zip(w.start[start : start + length], w.end[start : start + length]))
+def _check(w: Words, start: int, length: int) -> int:
+    """A 64-bit hash of the words from ``start`` on."""
+    phrase = b" ".join(w.data[a:b].tobytes() for a, b in zip(w.start[start : start + length], w.end[start : start + length]))
+    return int.from_bytes(blake2b(phrase, digest_size=8).digest(), "little", signed=True)
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            items, lengths, codes, phrases = [], [], [], []
+        for batch in small_batches(batches, 1):
+            items, lengths, codes, checks = [], [], [], []
             keys = batch.column(0).to_pylist()
             for row, to, w in words(batch.column(1), ALPHANUMERIC):
                 for i in range(to - row):
@@ -43,42 +47,58 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
                         items.append(keys[row + i])
                         lengths.append(int(length))
                         codes.append(code)
-                        phrases.append(_phrase(w, a + at, length))
+                        checks.append(_check(w, a + at, length))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(items, pa.string()), pa.array(lengths, pa.int32()),
-                 pa.array(np.array(codes, dtype=np.uint64).view(np.int64)), pa.array(phrases, pa.binary())],
-                names=["item", "length", "code", "phrase"])
+                 pa.array(np.array(codes, dtype=np.uint64).view(np.int64)), pa.array(checks, pa.int64())],
+                names=["item", "length", "code", "check"])
 
-    return benchmark.mapInArrow(cut, "item string, length int, code long, phrase binary").distinct()
+    return benchmark.mapInArrow(cut, "item string, length int, code long, check long").distinct()
 
 
-def _lookup(rows: list) -> dict[int, tuple[np.ndarray, np.ndarray, dict]]:
-    """By window length: a bit filter, the sorted hashes, and phrases with their items."""
-    tables: dict[int, dict] = {}
-    for r in rows:
-        phrases = tables.setdefault(r.length, {}).setdefault(r.code % (1 << 64), {})
-        phrases.setdefault(bytes(r.phrase), set()).update([r.item] if r.item is not None else [])
-    found = {}
-    for length, phrases in tables.items():
-        codes = np.sort(np.fromiter(phrases, dtype=np.uint64, count=len(phrases)))
-        bits = np.zeros(1 << _FILTER_BITS, dtype=bool)
-        bits[codes >> np.uint64(64 - _FILTER_BITS)] = True
-        found[length] = (bits, codes, phrases)
-    return found
+class Forbidden(NamedTuple):
+    """Windows of one length, sorted by ``code``; ``seen`` marks the codes' upper bits, the rest of which ``shift`` drops."""
 
+    seen: np.ndarray
+    shift: np.uint64
+    code: np.ndarray
+    check: np.ndarray
+    item: np.ndarray
 
-def _mark(w: Words, table: dict, hit: np.ndarray, items: dict[int, set]) -> None:
+
+def _lookup(rows: pa.Table) -> tuple[dict[int, Forbidden], list[str | None]]:
+    """Forbidden windows by length, and the items that their numbers stand for."""
+    encoded = pa.concat_arrays(rows["item"].chunks or [pa.array([], pa.string())]).dictionary_encode()
+    # A window whose item has no id points to the last name.
+    names, item = [*encoded.dictionary.to_pylist(), None], encoded.indices.fill_null(-1).to_numpy()
+    length, code, check = (rows[c].to_numpy() for c in ("length", "code", "check"))
+    found = {}
+    for size in np.unique(length).tolist():
+        mine = np.flatnonzero(length == size)
+        mine = mine[np.argsort(code[mine].view(np.uint64))]
+        codes = code[mine].view(np.uint64)
+        # About one bit in eight is set, so most other windows are told apart by one look.
+        bits = max(16, (8 * len(codes)).bit_length())
+        shift = np.uint64(64 - bits)
+        seen = np.zeros(1 << bits, dtype=bool)
+        seen[codes >> shift] = True
+        found[size] = Forbidden(seen, shift, codes, check[mine], item[mine])
+    return found, names
+
+
+def _mark(w: Words, table: tuple[dict[int, Forbidden], list], hit: np.ndarray, items: dict[int, set]) -> None:
     owner = np.repeat(np.arange(len(w.first) - 1), np.diff(w.first))
-    for length, (bits, codes, phrases) in table.items():
+    forbidden, names = table
+    for length, f in forbidden.items():
         found = runs(w.hash, length)
-        at = np.flatnonzero(bits[found >> np.uint64(64 - _FILTER_BITS)])
+        at = np.flatnonzero(f.seen[found >> f.shift])
         at = at[owner[at] == owner[at + length - 1]]
-        at = at[codes[np.minimum(np.searchsorted(codes, found[at]), len(codes) - 1)] == found[at]]
-        for i in at.tolist():
-            from_items = phrases[int(found[i])].get(_phrase(w, i, length))
-            if from_items is not None:
+        first, last = (np.searchsorted(f.code, found[at], side) for side in ("left", "right"))
+        for i, a, b in zip(*(x[first < last].tolist() for x in (at, first, last))):
+            same = f.item[a:b][f.check[a:b] == _check(w, i, length)]
+            if len(same):
                 hit[i : i + length] = True
-                items.setdefault(int(owner[i]), set()).update(from_items)
+                items.setdefault(int(owner[i]), set()).update(names[k] for k in same.tolist() if names[k] is not None)
 
 
 def _spans(hit: np.ndarray) -> list[int]:
@@ -133,7 +153,7 @@ def _scanned(documents: DataFrame, benchmark: DataFrame, window: int, text: str,
     added = "__words long, __spans array<int>, __items array<string>"
     frame = documents.selectExpr("*", "0L __words", "cast(array() as array<int>) __spans", "cast(array() as array<string>) __items")
     for i in range(passes):
-        rows = windows.where(F.pmod("code", F.lit(passes)) == i).collect()
+        rows = windows.where(F.pmod("code", F.lit(passes)) == i).toArrow()
         columns = keep if i == passes - 1 else documents.columns
         schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema if f.name in columns), added])
         columns = [c for c in documents.columns if c in columns]

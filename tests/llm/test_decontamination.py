@@ -3,9 +3,12 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from encore.llm import decontamination
+from encore.llm.wordhash import ALPHANUMERIC, runs, words
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -66,6 +69,27 @@ def test_removal_cuts_passages_and_leaves_the_rest(spark, documents, made_up, mo
     assert not any(hit for _, hit, _, _ in _brute_force(left, items).values())
 
 
+def test_windows_with_equal_codes_are_told_apart_by_their_words():
+    (_, _, w), = words(pa.array(["one two three four"]), ALPHANUMERIC)
+    code = int(runs(w.hash, 2)[1].astype(np.int64))
+    right = decontamination._check(w, 1, 2)
+    rows = pa.table({"item": ["other", "same", None], "length": pa.array([2, 2, 2], pa.int32()), "code": [code] * 3, "check": [right + 1, right, right]})
+    hit, items = np.zeros(4, dtype=bool), {}
+    decontamination._mark(w, decontamination._lookup(rows), hit, items)
+    assert hit.tolist() == [False, True, True, False] and items == {0: {"same"}}
+    hit, items = np.zeros(4, dtype=bool), {}
+    decontamination._mark(w, decontamination._lookup(rows.slice(0, 1)), hit, items)
+    assert not hit.any() and not items
+
+
+def test_a_large_benchmark_takes_one_scan(spark, documents):
+    items = spark.range(3_000).selectExpr("id item_id", "concat_ws(' ', transform(sequence(0, 99), i -> concat('w', id * 100 + i))) text")
+    assert 3_000 * 91 < decontamination.PASS_WINDOWS
+    passage = " ".join(f"w{i}" for i in range(250_150, 250_165))
+    found = decontamination.benchmark_overlap(documents({1: f"some words, then {passage} and more", 2: "w1 w2 w4"}), items)
+    assert {r.doc_id: (r.n_hit, r["items"]) for r in found.collect()} == {1: (15, ["2501"]), 2: (0, [])}
+
+
 def test_empty_tables(spark, documents):
     none = _item_frame(spark, [])
     assert decontamination.benchmark_overlap(documents({}), none).collect() == []
