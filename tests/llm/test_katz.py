@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from encore.llm import katz
+from encore.llm import backoff_tables, katz
 
 LETTERS = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -88,3 +88,22 @@ def test_empty_table_and_no_training_texts(documents):
     assert katz.katz_scores(documents({}), F.lit(True)).collect() == []
     row, = katz.katz_scores(documents({1: "some words"}), F.lit(None).cast("boolean")).collect()
     assert (row.score, row.n_known, row.train_tokens) == (0.0, 0, 0) and row.base_score == pytest.approx(0)
+
+
+def test_stored_model_scores_new_texts_as_the_direct_model_does(documents, texts, scratch):
+    learnt = [t for i, t in texts.items() if i % 5]
+    direct = Direct(learnt)
+    backoff_tables.store_model(documents(enumerate(learnt)), scratch)
+    new = [(i, t) for i, t in texts.items() if not i % 5 or i > 299] + [(0, texts[0]), (None, "w1 W2"), (7, "w1 w1 another")]
+    rows = backoff_tables.score_texts(documents(new), scratch).collect()
+    expected = [(i, len(_tokens(t)), sum(w in direct.words for w in _tokens(t)), direct.base(t), direct.score(t)) for i, t in new]
+    order = lambda row: (row[0] is None, row[0] or 0, row[1], row[3])
+    for row, wanted in zip(sorted(map(tuple, rows), key=order), sorted(expected, key=order), strict=True):
+        assert row[:3] == wanted[:3] and row[3:] == pytest.approx(wanted[3:], rel=1e-9)
+
+
+def test_stored_model_without_texts(documents, scratch):
+    backoff_tables.store_model(documents({}), scratch)
+    assert backoff_tables.score_texts(documents({}), scratch).collect() == []
+    row, = backoff_tables.score_texts(documents({1: "some words"}), scratch).collect()
+    assert (row.n_tokens, row.n_known, row.score) == (3, 0, 0.0) and row.base_score == pytest.approx(0)
