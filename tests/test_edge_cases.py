@@ -158,3 +158,66 @@ def test_fills_are_idempotent(shop):
 
 def test_root_employees(shop):
     assert [r.employee_id for r in prepare.root_employees(shop).collect()] == [1]
+
+
+def test_genre_rank(shop):
+    assert rows(sales.genre_rank_in_market(shop)) == [("Rock", D("3.00"), 1), ("Metal", D("2.00"), 2), ("Jazz", D("0.99"), 3)]
+
+
+def test_genre_rank_ties_leave_a_gap(shop):
+    assert sorted(rows(sales.genre_rank_in_market(shop, "Canada"))) == [("Blues", D("2.00"), 1), ("Metal", D("2.00"), 1)]
+
+
+def test_top_album_per_genre_tells_equal_titles_apart(shop):
+    found = sales.top_album_per_top_genre(shop).collect()
+    assert sorted((r.genre_name, r.album_title, r.artist_name) for r in found) == [
+        ("Jazz", "Live", "Cedar"), ("Metal", "Hits", "Birch"), ("Rock", "Hits", "Ash")]
+
+
+def test_spend_per_customer_counts_buyers_only(shop):
+    assert rows(sales.country_spend_per_customer(shop)) == [
+        ("USA", 2, D("6.01"), D("3.50")), ("Canada", 1, D("4.00"), D("2.00")), (None, 1, D("0.99"), D("1.00"))]
+
+
+def test_customers_without_country_are_a_group(shop):
+    assert set(rows(customers.customers_by_country(shop))) == {("USA", 2), ("Canada", 2), (None, 1), ("France", 1)}
+
+
+def test_top_customer_per_country(shop):
+    found = customers.top_customers_per_country(shop, 1).collect()
+    assert {(r.country, r.customer_id, r.total_revenue) for r in found} == {
+        ("USA", 1, D("6.01")), ("Canada", 3, D("4.00")), (None, 5, D("0.99")), ("France", 6, D("0.00"))}
+
+
+def test_purchase_frequency_leaves_out_never_buyers(shop):
+    assert {(r.customer_id, r.num_purchases) for r in customers.purchase_frequency(shop).collect()} == {(1, 2), (2, 1), (3, 1), (5, 1), (6, 1)}
+
+
+def test_average_order_value_has_six_places(shop):
+    found = {r.customer_id: (r.num_orders, r.total_spent, r.avg_order_value) for r in customers.average_order_value(shop).collect()}
+    assert found == {1: (2, D("6.01"), D("3.005000")), 2: (1, D("6.00"), D("6.000000")), 3: (1, D("4.00"), D("4.000000")),
+                     5: (1, D("0.99"), D("0.990000")), 6: (1, D("0.00"), D("0.000000"))}
+
+
+def test_genre_affinity_breaks_ties_by_name(shop):
+    assert rows(affinity.genre_affinity(shop)) == [("Blues", "Metal", 1), ("Jazz", "Metal", 1), ("Jazz", "Rock", 1)]
+
+
+def test_artist_affinity(shop):
+    assert rows(affinity.artist_affinity(shop)) == [("Ash", "Cedar", 2), ("Birch", "Cedar", 2), ("Ash", "Birch", 1)]
+
+
+def test_repeat_share_is_open_until_the_window_has_passed(shop):
+    found = {(str(r.month)[:7], r.country): (r.buyers, r.repeat_buyers, r.repeat_percent) for r in customers.repeat_within_90_days(shop).collect()}
+    assert found == {("2018-05", "USA"): (1, 0, D("0.00")), ("2020-02", None): (1, 0, D("0.00")), ("2021-02", "USA"): (1, 0, D("0.00")),
+                     ("2021-02", "Canada"): (1, 0, D("0.00")), ("2021-05", "USA"): (1, 0, None), ("2021-05", "France"): (1, 0, None)}
+
+
+def test_spend_change_needs_an_earlier_purchase(shop):
+    assert rows(customers.customer_spend_change(shop)) == [(5, None, D("0.99"), D("0.00"), D("-100.00"))]
+
+
+def test_support_load_ignores_unknown_customers(spark, shop):
+    support = spark.createDataFrame([(1, 2), (2, 2), (3, 1), (4, 1), (9, 1)], "customer_id long, support_rep_id long")
+    found = customers.employee_support_load(shop, support).collect()
+    assert {(r.employee_id, r.customers, r.revenue) for r in found} == {(2, 2, D("12.01")), (1, 2, D("4.00"))}
