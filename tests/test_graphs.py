@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from encore.functions.components import connected_components
+from encore.functions.pairs import item_pairs, linked_items
 from encore.operators.graph import employee_hierarchy, weighted_pagerank
 from encore.sources.store import SCHEMAS, Store
 
@@ -55,3 +56,20 @@ def test_pagerank_matches_power_iteration(spark):
         r = 0.15 / n + 0.85 * (flow + r[out == 0].sum() / n)
     assert max(abs(got[i] - r[i]) for i in range(n)) < 1e-9
     assert abs(sum(got.values()) - 1) < 1e-9
+
+
+def test_linked_items_equal_the_components_of_all_frequent_pairs(spark):
+    # Three groups of items that share no basket, and items bought too rarely to be linked.
+    rows = [(b, 100 * (b % 3) + (b * b + k * k * 7) % 23) for b in range(60) for k in range(4)] + [(1, 777), (2, 777), (3, None)]
+    baskets = spark.createDataFrame(rows, "b long, i long")
+    for least, first, heavy in ((1, 1, 2000), (3, 4, 2)):
+        pairs = item_pairs(baskets, "b", "i").where(F.col("baskets") >= least).select("item1", "item2")
+        want = {r.i: r.i for r in baskets.where("i IS NOT NULL").distinct().collect()} | {r.node: r.component for r in connected_components(pairs).collect()}
+        got = {r.i: r.component for r in linked_items(baskets, "b", "i", least, first=first, heavy_basket=heavy).collect()}
+        assert got == want
+
+
+def test_linked_items_list_no_pairs_inside_a_component(spark):
+    # 20,000 items in the same two baskets make 200 million pairs, all in one component.
+    baskets = spark.range(40_000).selectExpr("id % 2 b", "id div 2 i")
+    assert linked_items(baskets, "b", "i", 2).selectExpr("min(component)", "max(component)", "count(*)").first() == (0, 0, 20_000)
