@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from encore.functions.components import connected_components
-from encore.functions.pairs import item_pairs, linked_items
-from encore.operators.graph import employee_hierarchy, weighted_pagerank
+from encore.functions.pairs import item_pairs, linked_items, symmetric
+from encore.operators.graph import basket_pagerank, employee_hierarchy, weighted_pagerank
 from encore.sources.store import SCHEMAS, Store
 
 
@@ -58,6 +58,21 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
 
 
+def test_basket_pagerank_equals_that_of_the_listed_pairs(spark):
+    baskets = spark.createDataFrame([(b, i) for b in range(12) for i in range(9) if (b * 7 + i * i) % 5 < 3] + [(99, 500)], "b long, i long")
+    nodes = baskets.selectExpr("i id").distinct()
+    want = {r.id: r.score for r in weighted_pagerank(nodes, symmetric(item_pairs(baskets, "b", "i")), tol=1e-8).collect()}
+    got = {r.id: r.score for r in basket_pagerank(baskets, "b", "i", tol=1e-8).collect()}
+    assert got.keys() == want.keys() and max(abs(got[i] - want[i]) for i in want) < 1e-12
+
+
+def test_basket_pagerank_lists_no_pairs_of_a_huge_basket(spark):
+    # 100,000 items in one basket make five billion pairs.
+    got = basket_pagerank(spark.range(100_000).selectExpr("1L b", "id i"), "b", "i")
+    low, high = got.selectExpr("min(score)", "max(score)").first()
+    assert abs(low - 1e-5) < 1e-12 and abs(high - 1e-5) < 1e-12
+
+
 def test_linked_items_equal_the_components_of_all_frequent_pairs(spark):
     # Three groups of items that share no basket, and items bought too rarely to be linked.
     rows = [(b, 100 * (b % 3) + (b * b + k * k * 7) % 23) for b in range(60) for k in range(4)] + [(1, 777), (2, 777), (3, None)]
