@@ -60,6 +60,20 @@ def test_line_stream_keeps_each_id_once(spark, feed_root, scratch):
         assert multiset(got.collect()) == multiset(want.collect())
 
 
+def test_market_lines_are_appended_once_over_batches_and_restarts(spark, feed_root, scratch):
+    from encore.operators import sales
+
+    store = load_store(spark, feed_root)
+    current = store.with_tables(invoice=_latest(spark, feed_root), invoice_line=store.invoice_line.dropDuplicates(["invoice_line_id"]))
+    want = multiset(sales.market_track_sales(current, view_name=None).collect())
+    for _ in range(2):
+        got = streams.stream_market_track_sales(streams.read_feed(spark, feed_root, "invoice_line", files_per_batch=1), store,
+                                                f"{scratch}/table", f"{scratch}/ck")
+        assert want and multiset(got.collect()) == want
+    # What is remembered lies in tables: the checkpoint holds no store of ids that grows with the feed.
+    assert not os.path.exists(f"{scratch}/ck/state")
+
+
 def test_country_totals_follow_latest_versions(spark, feed_root, scratch):
     for _ in range(2):
         got = streams.stream_latest_version_totals(
