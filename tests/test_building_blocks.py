@@ -50,3 +50,17 @@ def test_dense_codes_are_a_bijection(spark):
     codes = dense_codes(ids.unionByName(ids), "k").collect()
     assert sorted(r.code for r in codes) == list(range(5000))
     assert len({r.k for r in codes}) == 5000
+
+
+def test_lines_and_tracks_stay_spread_over_all_shuffle_partitions(spark, data_dir):
+    from encore.operators.facts import catalogue_tracks, invoice_lines
+    from encore.sources.store import load_store
+
+    store = load_store(spark, f"{data_dir}/sf0.001")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert invoice_lines(store).rdd.getNumPartitions() == 8
+        assert catalogue_tracks(store, genre=True).rdd.getNumPartitions() == 8
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
