@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.functions.money import SUM_TYPE, percent
+from encore.session import dealt
 from encore.sources.store import KEYS, SCHEMAS, TABLES, Store
 
 # (child table, child column, parent table, parent column) for every reference.
@@ -120,7 +121,7 @@ FROM {c} x""" for c, cc, p, pc in REFERENCES)
 
 def invoice_total_reconciliation(store: Store) -> DataFrame:
     """Invoice versions whose header total differs from the sum of their distinct lines."""
-    lines = (store.invoice_line.dropDuplicates(["invoice_line_id"])
+    lines = (dealt(store.invoice_line, "invoice_id").dropDuplicates(["invoice_id", "invoice_line_id"])
              .groupBy("invoice_id")
              .agg(F.count(F.lit(1)).alias("line_count"),
                   F.sum(F.col("unit_price") * F.col("quantity")).alias("line_total")))
@@ -147,7 +148,7 @@ FROM v LEFT JOIN l USING (invoice_id) WHERE v.total - COALESCE(l.line_total, 0)
 
 def basket_size_distribution(store: Store) -> DataFrame:
     """How many invoices have each number of distinct lines, including none."""
-    counts = (store.invoice_line.select("invoice_id", "invoice_line_id").distinct()
+    counts = (dealt(store.invoice_line.select("invoice_id", "invoice_line_id"), "invoice_id").distinct()
               .groupBy("invoice_id").agg(F.count(F.lit(1)).alias("line_count")))
     invoices = store.invoice.select("invoice_id").distinct()
     return (invoices.join(counts, "invoice_id", "left")
