@@ -9,7 +9,7 @@ from encore.functions.money import percent
 from encore.functions.sqltext import percent_sql
 from encore.operators.facts import catalogue_tracks, customers_in_market, invoice_lines, shopper_lines
 from encore.operators.sales import HOME_MARKET, TOP_ALBUM_PER_TOP_GENRE_SQL, top_album_per_top_genre
-from encore.session import settled
+from encore.session import dealt, settled
 from encore.sources.store import Store
 
 
@@ -61,7 +61,7 @@ def foreign_genre_preference(store: Store, market: str = HOME_MARKET) -> DataFra
     has share 0 there.  A place without any revenue has NULL for all shares.
     """
     genres = catalogue_tracks(store, genre=True).select("track_id", "genre_name")
-    sold = settled(shopper_lines(store, "country").where(F.col("country").isNotNull()).groupBy("country", "track_id")
+    sold = settled(dealt(shopper_lines(store, "country").where(F.col("country").isNotNull()), "country", "track_id").groupBy("country", "track_id")
                    .agg(F.sum(F.coalesce("revenue", F.lit(0))).alias("revenue"))
                    .join(genres, "track_id").groupBy("country", "genre_name").agg(F.sum("revenue").alias("revenue")))
     at_home = F.col("country") == market
