@@ -16,6 +16,7 @@ from encore.functions.money import SUM_TYPE, exact_ratio, money_sum, percent
 from encore.functions.ranking import keep_top_per_group, top_rows
 from encore.functions.sqltext import percent_sql, ratio_sql
 from encore.operators.facts import catalogue_tracks, customers_in_market, invoice_lines, shopper_lines
+from encore.session import dealt
 from encore.sources.store import Store
 
 HOME_MARKET = "USA"
@@ -475,7 +476,7 @@ def genre_country_revenue(store: Store) -> DataFrame:
     (customer, country, genre) before counting buyers, so the distinct count
     becomes a plain count.
     """
-    per_track = (shopper_lines(store, "country")
+    per_track = (dealt(shopper_lines(store, "country"), "customer_id")
                  .groupBy("customer_id", "country", "track_id")
                  .agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity")))
     per_customer_genre = (per_track.join(catalogue_tracks(store, genre=True), "track_id")
@@ -504,7 +505,7 @@ def top_tracks_per_country(store: Store, n: int = 5) -> DataFrame:
     the shuffle, so a large country ships only its leading rows.
     """
     shoppers = store.shopper.where(F.col("country").isNotNull()).select("customer_id", "country")
-    per_track = (invoice_lines(store, shoppers)
+    per_track = (dealt(invoice_lines(store, shoppers), "country", "track_id")
                  .groupBy("country", "track_id")
                  .agg(F.sum("revenue").alias("total_sales"), F.sum("quantity").alias("total_quantity")))
     named = per_track.join(catalogue_tracks(store), "track_id")
@@ -532,7 +533,7 @@ FROM r WHERE position <= 5
 def top_artist_per_country(store: Store) -> DataFrame:
     """The artist with the most line revenue in every customer country, ties by smaller id."""
     shoppers = store.shopper.where(F.col("country").isNotNull()).select("customer_id", "country")
-    per_track = (invoice_lines(store, shoppers)
+    per_track = (dealt(invoice_lines(store, shoppers), "country", "track_id")
                  .groupBy("country", "track_id").agg(F.sum("revenue").alias("revenue")))
     per_artist = (per_track.join(catalogue_tracks(store, artist=True), "track_id")
                   .groupBy("country", "artist_id", "artist_name")
