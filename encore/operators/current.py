@@ -14,6 +14,7 @@ from encore.functions.calendar import month_start
 from encore.functions.money import line_revenue, money_sum_or_zero
 from encore.functions.ranking import keep_top_per_group
 from encore.plans.curation import latest_invoice_versions
+from encore.session import dealt
 from encore.sources.store import Store
 
 CHART_SIZE = 100
@@ -23,7 +24,7 @@ def current_lines(store: Store) -> DataFrame:
     """Each line id once, with customer and date of its invoice's newest version; lines without an invoice drop out."""
     invoices = latest_invoice_versions(store.invoice.select("invoice_id", "customer_id", "invoice_date", "updated_at")).drop("updated_at")
     # Copies of a line name the same invoice, so this shuffle also serves the join.
-    lines = store.invoice_line.repartition("invoice_id").dropDuplicates(["invoice_id", "invoice_line_id"])
+    lines = dealt(store.invoice_line, "invoice_id").dropDuplicates(["invoice_id", "invoice_line_id"])
     return (lines.join(invoices, "invoice_id")
             .select("invoice_id", "customer_id", "invoice_date", "track_id", F.col("quantity").cast("long").alias("units"),
                     F.coalesce(line_revenue(), F.lit(0)).alias("revenue")))
@@ -94,9 +95,9 @@ def weekly_track_chart(store: Store, size: int = CHART_SIZE) -> DataFrame:
     charts so far.
     """
     week = F.to_date(F.date_trunc("week", F.to_date("invoice_date")))
-    sold = (current_lines(store).groupBy(week.alias("week"), "track_id")
+    sold = (dealt(current_lines(store).withColumn("week", week), "week", "track_id").groupBy("week", "track_id")
             .agg(money_sum_or_zero("revenue").alias("total_sales"), F.sum("units").alias("total_quantity"))
-            .join(store.track.select("track_id", F.col("name").alias("track_name")), "track_id"))
+            .join(dealt(store.track.select("track_id", F.col("name").alias("track_name")), "track_id"), "track_id"))
     chart = keep_top_per_group(sold, ["week"], [F.desc("total_sales"), F.asc("track_id")], size)
     earlier = Window.partitionBy("track_id").orderBy("week")
     last_week = F.lag("week").over(earlier) == F.date_sub("week", 7)
