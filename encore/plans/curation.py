@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.session import settled
+from encore.session import dealt
 from encore.sources.ranges import merge_ranges, read_ranges
 from encore.sources.snapshots import latest_version, version_numbers, version_path, write_version
 from encore.sources.store import SCHEMAS, TABLES, Store, read_table
@@ -88,7 +88,8 @@ LOAD_ORDER: tuple[str, ...] = ("genre", "artist", "employee", "shopper", "album"
 
 def _checked(name: str, raw: DataFrame, written: dict[str, DataFrame]) -> DataFrame:
     """The de-duplicated rows of one table with ``reason``: the first check that a row fails, or NULL."""
-    rows = raw.distinct()
+    # Copies of a row name the same invoice, so one shuffle serves this step and the next.
+    rows = (dealt(raw, "invoice_id") if "invoice_id" in raw.columns else raw).distinct()
     if name == "invoice":
         rows = latest_invoice_versions(rows)
     reason = F.lit(None).cast("string")
@@ -103,9 +104,9 @@ def _checked(name: str, raw: DataFrame, written: dict[str, DataFrame]) -> DataFr
 def load_raw_store(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Curate the eight raw tables under ``root`` into ``out_dir``.
 
-    Writes versioned folders under ``{out_dir}/quarantine/{name}`` (the
-    rejected rows with ``reason`` and ``table_name``) and then
-    ``{out_dir}/tables/{name}``.  A table with a finished folder is reused,
+    Writes versioned folders under ``{out_dir}/checked/{name}`` (all distinct
+    rows with ``reason``), ``{out_dir}/quarantine/{name}`` (the rejected rows
+    with ``reason`` and ``table_name``) and then ``{out_dir}/tables/{name}``.  A table with a finished folder is reused,
     so a stopped run resumes where it left off.  Returns one row of counts
     per table.
     """
@@ -113,7 +114,7 @@ def load_raw_store(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     for name in LOAD_ORDER:
         table_base, quarantine_base = f"{out_dir}/tables/{name}", f"{out_dir}/quarantine/{name}"
         if latest_version(spark, table_base) is None:
-            checked = settled(_checked(name, read_table(spark, root, name), written))
+            checked = write_version(_checked(name, read_table(spark, root, name), written), f"{out_dir}/checked/{name}")
             rejected = checked.where(F.col("reason").isNotNull())
             write_version(rejected.withColumn("table_name", F.lit(name)), quarantine_base)
             write_version(checked.where(F.col("reason").isNull()).drop("reason"), table_base)

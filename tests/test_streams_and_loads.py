@@ -234,3 +234,13 @@ def test_second_process_goes_on_where_the_first_stopped(data_dir, scratch):
     assert len(counts[0]) == len(names) and counts[0] == counts[1]
     assert len(glob.glob(f"{scratch}/encore/*/stream-daily-revenue/run-*")) == 1
     assert len(glob.glob(f"{scratch}/encore/*/stream-daily-revenue/run-1/checkpoint/commits/[0-9]*")) == 1
+
+
+def test_raw_load_keeps_its_checked_rows_as_a_table(spark, data_dir, scratch):
+    from encore.plans.curation import load_raw_store
+    from encore.sources.snapshots import latest_version
+
+    counts = {r.table_name: r for r in load_raw_store(spark, f"{data_dir}/sf0.001", scratch).collect()}
+    checked = spark.read.parquet(latest_version(spark, f"{scratch}/checked/invoice_line"))
+    assert checked.count() == counts["invoice_line"].rows_written + counts["invoice_line"].rows_quarantined
+    assert checked.where("reason IS NOT NULL").count() == counts["invoice_line"].rows_quarantined
