@@ -1,8 +1,13 @@
 """Plan shape: filters reach the scan, per-group top-k is limited early, no Python in the plan."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from encore import jobs
+from encore.operators import models
+from encore.sources.store import load_store
 
 
 def plan(df) -> str:
@@ -38,3 +43,8 @@ def test_scans_read_only_needed_columns(spark, data_dir):
                                   "top_genre_per_foreign_country", "top_tracks_per_country"])
 def test_per_group_top_k_uses_window_group_limit(spark, data_dir, name):
     assert "WindowGroupLimit" in plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+
+
+def test_purchase_history_is_dealt_by_customer_before_it_is_added_up(spark, data_dir):
+    features = models.history_features(load_store(spark, f"{data_dir}/sf0.001"), F.current_timestamp())
+    assert re.search(r"hashpartitioning\(customer_id#\d+L, \d+\), REPARTITION_BY_NUM", plan(features))
