@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from encore import jobs
 from encore.operators import models
 from encore.sources.store import load_store
+from encore.streaming import invoices as streams
 
 
 def plan(df) -> str:
@@ -48,3 +49,9 @@ def test_per_group_top_k_uses_window_group_limit(spark, data_dir, name):
 def test_purchase_history_is_dealt_by_customer_before_it_is_added_up(spark, data_dir):
     features = models.history_features(load_store(spark, f"{data_dir}/sf0.001"), F.current_timestamp())
     assert re.search(r"hashpartitioning\(customer_id#\d+L, \d+\), REPARTITION_BY_NUM", plan(features))
+
+
+def test_line_copies_are_looked_for_once_all_are_together(spark, data_dir, tmp_path):
+    lines = load_store(spark, f"{data_dir}/sf0.001").invoice_line
+    # Ids hardly repeat inside one file, so a first pass there would only take memory.
+    assert "Aggregate" not in plan(streams._new_lines(lines, str(tmp_path), 1)).split("Exchange")[-1]
