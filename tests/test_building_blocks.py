@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from encore.functions.distribution import greater_counts
 from encore.functions.indexing import dense_codes
 from encore.functions.pairs import item_pairs
+from encore.session import dealt
 
 
 def _baskets(seed=3):
@@ -64,3 +65,19 @@ def test_lines_and_tracks_stay_spread_over_all_shuffle_partitions(spark, data_di
         assert catalogue_tracks(store, genre=True).rdd.getNumPartitions() == 8
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_parts_of_a_shuffle_grow_in_number_with_the_stored_table(spark, scratch):
+    path = f"{scratch}/table with spaces"
+    # Random numbers don't compress: 16 bytes a row, 24 MB in all.
+    spark.range(1_500_000).select(F.rand(1).alias("a"), F.rand(2).alias("b")).write.parquet(path)
+    table = spark.read.parquet(path)
+    few = spark.range(10).toDF("a")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        assert dealt(table, "a").rdd.getNumPartitions() == 5
+        assert dealt(few, "a").rdd.getNumPartitions() == 2
+        assert dealt(few, "a", like=table).rdd.getNumPartitions() == 5
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
