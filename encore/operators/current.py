@@ -18,6 +18,8 @@ from encore.session import dealt
 from encore.sources.store import Store
 
 CHART_SIZE = 100
+#: Tracks that are looked up without moving their lines.
+BEST_SELLERS = 1000
 
 
 def current_lines(store: Store) -> DataFrame:
@@ -30,6 +32,30 @@ def current_lines(store: Store) -> DataFrame:
                     F.coalesce(line_revenue(), F.lit(0)).alias("revenue")))
 
 
+def _genre_of_lines(store: Store) -> DataFrame:
+    """All lines with the name of their track's genre, NULL if there is none.
+
+    One best-seller can have a tenth of all lines.  So the ``BEST_SELLERS``
+    most frequent tracks are looked up where their lines are, and only the
+    other lines go to their track.
+    """
+    genres = (store.track.select("track_id", "genre_id")
+              .join(store.genre.select("genre_id", F.col("name").alias("genre_name")), "genre_id", "left").select("track_id", "genre_name"))
+    lines = store.invoice_line.select("invoice_line_id", "invoice_id", "track_id", "unit_price", "quantity")
+    best = (lines.where(F.col("track_id").isNotNull()).groupBy("track_id").agg(F.count(F.lit(1)).alias("n"))
+            .orderBy(F.desc("n"), "track_id").limit(BEST_SELLERS).select("track_id", F.lit(True).alias("known"))
+            .join(genres.withColumnRenamed("genre_name", "best_genre"), "track_id", "left"))
+    known = F.col("known").isNotNull() | F.col("track_id").isNull()
+    # Lines that need no lookup are spread by their own id; what they find there doesn't count.
+    lines = (lines.join(F.broadcast(best), "track_id", "left")
+             .select("invoice_line_id", "invoice_id", "unit_price", "quantity", "best_genre", known.alias("known"),
+                     F.when(known, F.col("invoice_line_id")).otherwise(F.col("track_id")).alias("key")))
+    others = dealt(genres.withColumnRenamed("track_id", "key"), "key", like=store.invoice_line)
+    return (lines.join(others, "key", "left")
+            .select("invoice_line_id", "invoice_id", "unit_price", "quantity",
+                    F.when(F.col("known"), F.col("best_genre")).otherwise(F.col("genre_name")).alias("genre_name")))
+
+
 def sales_dashboard_cube(store: Store) -> DataFrame:
     """Orders, buyers, units and revenue by month, customer country and genre, with every subtotal.
 
@@ -38,32 +64,43 @@ def sales_dashboard_cube(store: Store) -> DataFrame:
     NULL, never a lost line, so every level adds up to the grand total.
 
     Distinct orders and buyers are exact without a distinct count per level:
-    sales are first reduced to one row per invoice and genre, then to one per
-    customer, month and genre, each together with its own subtotals.  From
-    there on a row is an order or a buyer, and counting is adding.
+    sales are first reduced to one row per invoice and genre, one of which
+    stands for the whole invoice, then to one per customer and level.  From
+    there on a row is a buyer, and counting is adding.
+
+    Lines move three times: to their track, to their invoice and to their
+    customer.  All levels of a customer are added up where the customer is.
     """
-    genres = store.track.select("track_id", "genre_id").join(store.genre.select("genre_id", F.col("name").alias("genre_name")), "genre_id", "left")
-    sold = (current_lines(store).join(genres.select("track_id", "genre_name"), "track_id", "left")
-            .groupBy("invoice_id", "customer_id", month_start("invoice_date").alias("month"), "genre_name")
-            .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue")))
+    named = _genre_of_lines(store)
     sums = [F.sum("units").alias("units"), F.sum("revenue").alias("revenue")]
-
-    def with_total(rows: DataFrame, column: str, flag: str, keys: list[str], orders: list) -> DataFrame:
-        """``rows`` by ``keys``, and the same summed over ``column``."""
-        whole = (rows.groupBy(*(k for k in keys if k != column)).agg(*orders, *sums)
-                 .withColumn(column, F.lit(None).cast(rows.schema[column].dataType)).withColumn(flag, F.lit(1)))
-        return rows.withColumn(flag, F.lit(0)).unionByName(whole, allowMissingColumns=True)
-
-    orders = with_total(sold, "genre_name", "all_genres", ["invoice_id", "customer_id", "month", "genre_name"], [])
-    buyers = (orders.groupBy("customer_id", "month", "genre_name", "all_genres").agg(F.count(F.lit(1)).alias("orders"), *sums))
-    buyers = with_total(buyers, "month", "all_months", ["customer_id", "month", "genre_name", "all_genres"], [F.sum("orders").alias("orders")])
-    places = buyers.join(store.shopper.select("customer_id", "country"), "customer_id", "left")
+    invoices = (latest_invoice_versions(store.invoice.select("invoice_id", "customer_id", "invoice_date", "updated_at"))
+                .select("invoice_id", "customer_id", month_start("invoice_date").alias("month")))
+    one_of_invoice = F.row_number().over(Window.partitionBy("invoice_id").orderBy("genre_name")) == 1
+    sold = (dealt(named, "invoice_id", like=store.invoice_line).dropDuplicates(["invoice_id", "invoice_line_id"])
+            .select("invoice_id", "genre_name", F.col("quantity").cast("long").alias("units"), F.coalesce(line_revenue(), F.lit(0)).alias("revenue"))
+            .groupBy("invoice_id", "genre_name").agg(*sums)
+            .join(invoices, "invoice_id")
+            .select("customer_id", "month", "genre_name", one_of_invoice.cast("long").alias("invoices"), "units", "revenue"))
+
+    by_genre = (dealt(sold, "customer_id", like=store.invoice_line).groupBy("customer_id", "month", "genre_name")
+                .agg(F.count(F.lit(1)).alias("orders"), F.sum("invoices").alias("invoices"), *sums))
+    steps = [F.struct((F.lit(None).cast("date") if months else F.col("month")).alias("month"),
+                      (F.lit(None).cast("string") if genres_too else F.col("genre_name")).alias("genre_name"),
+                      F.lit(months).alias("all_months"), F.lit(genres_too).alias("all_genres"),
+                      F.col("invoices" if genres_too else "orders").alias("orders"))
+             for months in (0, 1) for genres_too in (0, 1)]
+    buyers = (by_genre.select("customer_id", F.explode(F.array(*steps)).alias("step"), "units", "revenue")
+              .select("customer_id", "step.*", "units", "revenue")
+              .groupBy("customer_id", "month", "genre_name", "all_months", "all_genres").agg(F.sum("orders").alias("orders"), *sums))
+    shoppers = dealt(store.shopper.select("customer_id", "country"), "customer_id", like=store.invoice_line)
     levels = ["month", "country", "genre_name", "all_months", "all_countries", "all_genres"]
-    by_country = (places.groupBy("month", "country", "genre_name", "all_months", "all_genres")
+    by_country = (buyers.join(shoppers, "customer_id", "left").groupBy("month", "country", "genre_name", "all_months", "all_genres")
                   .agg(F.sum("orders").alias("orders"), F.count("customer_id").alias("buyers"), *sums))
-    cube = with_total(by_country, "country", "all_countries", [c for c in levels if c != "all_countries"],
-                      [F.sum("orders").alias("orders"), F.sum("buyers").alias("buyers")])
-    return cube.select(*levels, "orders", "buyers", "units", F.col("revenue").cast("decimal(38,2)").alias("revenue"))
+    places = F.array(F.struct("country", F.lit(0).alias("all_countries")),
+                     F.struct(F.lit(None).cast("string").alias("country"), F.lit(1).alias("all_countries")))
+    return (by_country.withColumn("place", F.explode(places)).drop("country").select("*", "place.*").groupBy(*levels)
+            .agg(F.sum("orders").alias("orders"), F.sum("buyers").alias("buyers"), F.sum("units").alias("units"),
+                 F.sum("revenue").cast("decimal(38,2)").alias("revenue")))
 
 
 CURRENT_LINES_SQL = """
@@ -97,7 +134,7 @@ def weekly_track_chart(store: Store, size: int = CHART_SIZE) -> DataFrame:
     week = F.to_date(F.date_trunc("week", F.to_date("invoice_date")))
     sold = (dealt(current_lines(store).withColumn("week", week), "week", "track_id").groupBy("week", "track_id")
             .agg(money_sum_or_zero("revenue").alias("total_sales"), F.sum("units").alias("total_quantity"))
-            .join(dealt(store.track.select("track_id", F.col("name").alias("track_name")), "track_id"), "track_id"))
+            .join(dealt(store.track.select("track_id", F.col("name").alias("track_name")), "track_id", like=store.invoice_line), "track_id"))
     chart = keep_top_per_group(sold, ["week"], [F.desc("total_sales"), F.asc("track_id")], size)
     earlier = Window.partitionBy("track_id").orderBy("week")
     last_week = F.lag("week").over(earlier) == F.date_sub("week", 7)

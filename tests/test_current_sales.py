@@ -63,6 +63,19 @@ def test_cube_counts_every_level_exactly(shop, newest):
     assert {tuple(r)[:6]: tuple(r)[6:] for r in found} == want and len(found) == len(want)
 
 
+def test_cube_reads_lines_twice_whatever_the_number_of_levels(shop, capsys):
+    current.sales_dashboard_cube(shop).explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "Scan" in line and "invoice_line_id#" in line.split("Scan")[1]]
+    # Once to find the best-sellers, once to add lines up.
+    assert len(scans) <= 2
+
+
+def test_cube_is_the_same_when_few_tracks_are_looked_up_in_place(shop, monkeypatch):
+    whole = {tuple(r) for r in current.sales_dashboard_cube(shop).collect()}
+    monkeypatch.setattr(current, "BEST_SELLERS", 3)
+    assert {tuple(r) for r in current.sales_dashboard_cube(shop).collect()} == whole
+
+
 def test_weekly_chart_remembers_earlier_weeks(shop, newest):
     weeks = defaultdict(lambda: defaultdict(lambda: [D(0), 0]))
     for _, _, day, track, units, revenue in newest:
